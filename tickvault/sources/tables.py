@@ -66,14 +66,20 @@ def write_table(
     sort_within: Sequence[str] = (),
     max_records_per_file: int | None = None,
     dynamic_overwrite: bool = False,
+    rebalance: bool = True,
 ) -> None:
     """Write Parquet partitioned by ``partition_by``.
 
-    Rows are clustered by the partition columns first, so each task writes few
-    files; ``sort_within`` orders rows inside files so row-group statistics can
-    skip data for range filters (for example, a dashboard look-back on time).
+    With ``rebalance`` the rows are first redistributed by the partition columns
+    through Spark's rebalance hint: adaptive execution then gives each task the
+    rows of few table partitions (so few files per partition) while splitting a
+    partition too large for one task (a hot product's day) over several tasks.
+    ``sort_within`` orders rows inside files so row-group statistics can skip
+    data for range filters (for example, a dashboard look-back on time).
     """
     out = df
+    if partition_by and rebalance:
+        out = out.hint("rebalance", *partition_by)
     if partition_by or sort_within:
         out = out.sortWithinPartitions(*partition_by, *sort_within)
     writer = out.write.mode(mode)
