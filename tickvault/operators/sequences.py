@@ -21,26 +21,32 @@ def with_previous(
     order_col: str,
     carry: Sequence[str],
     bucket: Column,
+    forward: bool = False,
 ) -> DataFrame:
     """Add ``prev_<c>`` for ``order_col`` and each column in ``carry``, taken from
-    the nearest earlier row of the same ``keys`` (any distance back).
+    the nearest earlier row of the same ``keys`` (any distance back).  With
+    ``forward`` the columns are ``next_<c>`` from the nearest later row.
 
-    Rows are ordered inside ``(keys, bucket)`` partitions; the first row of a
-    bucket takes the last row of the latest earlier bucket, found from a
-    one-row-per-bucket summary.  ``order_col`` must be non-null and unique per key.
+    Rows are ordered inside ``(keys, bucket)`` partitions; the first (last) row of
+    a bucket takes the last (first) row of the nearest earlier (later) bucket,
+    found from a one-row-per-bucket summary.  ``order_col`` must be non-null and
+    unique per key, and ``bucket`` must not decrease as ``order_col`` grows.
     """
     cols = [order_col, *carry]
+    prefix = "next_" if forward else "prev_"
+    shift = F.lead if forward else F.lag
+    pick = F.min_by if forward else F.max_by
     step = df.withColumn("_bucket", bucket)
     inside = Window.partitionBy(*keys, "_bucket").orderBy(order_col)
-    step = step.withColumn("_prev", F.lag(F.struct(*cols)).over(inside))
-    last = step.groupBy(*keys, "_bucket").agg(F.max_by(F.struct(*cols), F.col(order_col)).alias("_last"))
+    step = step.withColumn("_near", shift(F.struct(*cols)).over(inside))
+    edge = step.groupBy(*keys, "_bucket").agg(pick(F.struct(*cols), F.col(order_col)).alias("_edge"))
     across = Window.partitionBy(*keys).orderBy("_bucket")
-    bridge = last.select(*keys, "_bucket", F.lag("_last").over(across).alias("_bridge"))
+    bridge = edge.select(*keys, "_bucket", shift("_edge").over(across).alias("_bridge"))
     joined = step.join(bridge, [*keys, "_bucket"], "left")
-    prev = F.coalesce(F.col("_prev"), F.col("_bridge"))
+    near = F.coalesce(F.col("_near"), F.col("_bridge"))
     return joined.select(
         *[c for c in df.columns],
-        *[prev[c].alias(f"prev_{c}") for c in cols],
+        *[near[c].alias(f"{prefix}{c}") for c in cols],
     )
 
 

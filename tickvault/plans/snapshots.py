@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.functions import decimals
-from tickvault.operators import metrics, quality, sequences, snapshots
+from tickvault.operators import metrics, models, quality, sequences, snapshots, zones
 from tickvault.plans import duckdb_sql as sql
 from tickvault.sources import tables
 
@@ -115,6 +115,23 @@ def window_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def support_resistance_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring whale-level price zones (0.1% wide) per day, product and side."""
+    return zones.zones(snapshot_frame(spark, data_dir))
+
+
+def intent_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a logistic model of "next window's mid rises" on the earlier 70% of
+    the timeline and score every window with complete features."""
+    snaps = snapshot_frame(spark, data_dir)
+    gold = metrics.window_metrics(quality.silver_orderbook(tables.book_levels(spark, data_dir)))
+    labelled = models.labelled_windows(gold, models.window_mids(snapshots.top_of_book(snaps)))
+    # Training makes several passes; read the small per-window table, not the book.
+    labelled = tables.cut_lineage(labelled)
+    fitted = models.fit(labelled)
+    return models.score(labelled, fitted)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _SNAPS = (

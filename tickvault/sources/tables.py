@@ -109,6 +109,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and return a DataFrame
+    reading it, so later actions do not recompute (or re-read) its inputs."""
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
+
+
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder path under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/tickvault/{name}-{uuid.uuid4().hex[:12]}"
