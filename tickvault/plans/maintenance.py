@@ -87,3 +87,8 @@ def upsert_daily(spark: SparkSession, new_rows: DataFrame, landing: str, gold_da
 def read_daily(spark: SparkSession, gold_daily: str) -> DataFrame:
     return orderbook.read_gold_daily(spark, gold_daily)
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+COMPACT_LANDING_SQL = "SELECT symbol, side, price, size, total_orders, book_time, transaction_date FROM book_levels"
