@@ -102,14 +102,6 @@ def expectation_report(
     return counts_to_report(counts, rule_catalog(symbols, bands))
 
 
-def metrics_to_report(metrics: dict, rules: Sequence[Rule]) -> list[tuple[str, str, int, int]]:
-    """Rows of the rule report from observed metrics (``Observation.get``)."""
-    return [
-        (r.name, r.action, int(metrics.get(f"{r.name}__passed") or 0), int(metrics.get(f"{r.name}__failed") or 0))
-        for r in rules
-    ]
-
-
 def failed_rule_names(rules: Sequence[Rule]) -> Column:
     """Array of the names of the rules a row fails, in rule order."""
     names = F.array(*[F.when(~r.passed(), F.lit(r.name)) for r in rules])

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.operators import metrics, quality, serving
@@ -39,16 +39,18 @@ def silver_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_silver(book: DataFrame, silver_path: str, quarantine_path: str | None = None,
                  report_path: str | None = None) -> list[tuple[str, str, int, int]]:
-    """Write the cleaned order book partitioned by date then symbol, recording
-    per-rule pass/fail counts in the same pass (an ``Observation`` on the input),
-    and optionally the quarantined rows.  Returns the rule report rows."""
+    """Write the cleaned order book partitioned by date then symbol, record the
+    per-rule pass/fail counts, and optionally write the quarantined rows.
+
+    The counts come from one global aggregate that reads only the four tested
+    columns (partial counts per task, one final row), so recording them costs a
+    narrow scan rather than a second pass over whole rows.  Returns the report."""
     spark = book.sparkSession
-    obs = Observation("book_rules")
-    observed = book.observe(obs, *quality.rule_count_columns())
-    tables.write_table(quality.silver_orderbook(observed), silver_path, ["transaction_date", "symbol"])
-    report = quality.metrics_to_report(obs.get, quality.rule_catalog())
+    report_df = quality.expectation_report(book)
+    report = [tuple(r) for r in report_df.collect()]
     if report_path:
         spark.createDataFrame(report, schemas.EXPECTATIONS).coalesce(1).write.mode("overwrite").parquet(report_path)
+    tables.write_table(quality.silver_orderbook(book), silver_path, ["transaction_date", "symbol"])
     if quarantine_path:
         tables.write_table(quality.quarantine(book), quarantine_path, ["transaction_date", "symbol"])
     return report

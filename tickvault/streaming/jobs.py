@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.functions import decimals
@@ -38,25 +38,26 @@ def read_bronze(spark: SparkSession, table: str, schema) -> DataFrame:
 
 
 class _SilverBatch:
-    """Writes one micro-batch of the cleaned order book and its rule counts."""
+    """Writes one micro-batch of the cleaned order book and its rule counts.  The
+    batch is persisted so the rows and the counts come from one read of its files."""
 
     def __init__(self, silver: str, rules: str):
         self.silver = silver
         self.rules = rules
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        obs = Observation(f"book_rules_{batch_id}")
-        observed = batch.observe(obs, *quality.rule_count_columns())
-        rows = quality.silver_orderbook(observed).withColumn(sinks.BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-        tables.write_table(rows, self.silver, [*LANDING_PARTITIONS, sinks.BATCH_COLUMN], mode="overwrite",
-                           dynamic_overwrite=True)
-        report = quality.metrics_to_report(obs.get, quality.rule_catalog())
-        counts = spark.createDataFrame(report, schemas.EXPECTATIONS).withColumn(
-            sinks.BATCH_COLUMN, F.lit(batch_id).cast("bigint")
-        )
-        tables.write_table(counts.coalesce(1), self.rules, [sinks.BATCH_COLUMN], mode="overwrite",
-                           dynamic_overwrite=True, rebalance=False)
+        batch = batch.persist()
+        try:
+            counts = quality.expectation_report(batch).withColumn(
+                sinks.BATCH_COLUMN, F.lit(batch_id).cast("bigint")
+            )
+            tables.write_table(counts.coalesce(1), self.rules, [sinks.BATCH_COLUMN], mode="overwrite",
+                               dynamic_overwrite=True, rebalance=False)
+            rows = quality.silver_orderbook(batch).withColumn(sinks.BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+            tables.write_table(rows, self.silver, [*LANDING_PARTITIONS, sinks.BATCH_COLUMN], mode="overwrite",
+                               dynamic_overwrite=True)
+        finally:
+            batch.unpersist()
 
 
 def silver_orderbook(spark: SparkSession, source: str, silver: str, rules: str, checkpoint: str,
