@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from tickvault.functions import decimals
 from tickvault.functions.rules import WHALE_THRESHOLD
 
-# Relative width of a price zone (0.1%).
-ZONE_WIDTH = 0.001
+# Relative width of a price zone (0.25%).
+ZONE_WIDTH = 0.0025
 
 # Distinct snapshots a zone must appear in to count as recurring.
-MIN_SNAPSHOTS = 3
+MIN_SNAPSHOTS = 2
 
 
 def zones(snaps: DataFrame, width: float = ZONE_WIDTH, min_snapshots: int = MIN_SNAPSHOTS,

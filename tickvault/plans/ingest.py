@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickvault.functions import payloads
 from tickvault.operators import captures, decode
 from tickvault.operators import ticker as ticker_ops
+from tickvault.plans import duckdb_sql as sql
 from tickvault.plans import orderbook
 from tickvault.sources import schemas, tables
 
@@ -88,3 +89,59 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
         }
     )
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent decoders written with DuckDB's JSON functions: a number keeps its
+# literal text, casts that fail give null, and times keep six fractional digits.
+
+
+def _instant(text: str) -> str:
+    return f"TRY_CAST(regexp_replace({text}, '(\\.[0-9]{{6}})[0-9]+', '\\1') AS TIMESTAMPTZ)"
+
+
+def _ok_captures(table: str) -> str:
+    return (
+        f"(SELECT * FROM (SELECT * FROM {table} WHERE status_code = 200 "
+        "QUALIFY row_number() OVER (PARTITION BY capture_id) = 1) "
+        "WHERE payload IS NOT NULL AND json_valid(payload) AND json_type(payload) = 'OBJECT')"
+    )
+
+
+def _side(key: str, side: str) -> str:
+    return (
+        f"SELECT symbol, fetched_at, json_extract_string(payload, '$.time') AS t, '{side}' AS side, "
+        f"unnest(CASE WHEN json_type(payload, '$.{key}') = 'ARRAY' "
+        f"THEN CAST(json_extract(payload, '$.{key}') AS JSON[])[1:50] END) AS e "
+        f"FROM {_ok_captures('book_responses')}"
+    )
+
+
+INGEST_BOOK_RESPONSES_SQL = (
+    "SELECT symbol, side, TRY_CAST(json_extract_string(e, '$[0]') AS DECIMAL(20,8)) AS price, "
+    "TRY_CAST(json_extract_string(e, '$[1]') AS DECIMAL(20,8)) AS size, "
+    "TRY_CAST(json_extract_string(e, '$[2]') AS INTEGER) AS total_orders, "
+    f"{_instant('t')} AS book_time, CAST(fetched_at AS DATE) AS transaction_date "
+    f"FROM ({_side('bids', 'buy')} UNION ALL {_side('asks', 'sell')})"
+)
+
+_TICKER_FIELDS = ", ".join(
+    "json_extract_string(payload, '$.trade_id') AS trade_id"
+    if k == "trade_id"
+    else f"TRY_CAST(json_extract_string(payload, '$.{k}') AS DECIMAL(20,8)) AS {k}"
+    for k in ("ask", "bid", "volume", "trade_id", "price", "size", "rfq_volume")
+)
+
+_TIME_TEXT = "json_extract_string(payload, '$.time')"
+
+INGEST_TICKER_RESPONSES_SQL = (
+    f"SELECT symbol, {_TICKER_FIELDS}, {_instant(_TIME_TEXT)} "
+    f"AS time, CAST(fetched_at AS DATE) AS transaction_date FROM {_ok_captures('ticker_responses')}"
+)
+
+TICKER_END_TO_END_SQL = (
+    "SELECT symbol, price, bid, ask, size, volume, time, transaction_date, ask - bid AS bid_ask_spread, "
+    f"CAST(price * size AS DECIMAL(38,13)) AS notional_value FROM ({INGEST_TICKER_RESPONSES_SQL})"
+)
+
+ORDERBOOK_END_TO_END_SQL = sql.GOLD_30S.replace("FROM book_levels", f"FROM ({INGEST_BOOK_RESPONSES_SQL})")

@@ -116,7 +116,7 @@ def window_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def support_resistance_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recurring whale-level price zones (0.1% wide) per day, product and side."""
+    """Recurring whale-level price zones (0.25% wide) per day, product and side."""
     return zones.zones(snapshot_frame(spark, data_dir))
 
 
