@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickvault.sources import tables
+
 
 def with_previous(
     df: DataFrame,
@@ -22,6 +24,7 @@ def with_previous(
     carry: Sequence[str],
     bucket: Column,
     forward: bool = False,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``prev_<c>`` for ``order_col`` and each column in ``carry``, taken from
     the nearest earlier row of the same ``keys`` (any distance back).  With
@@ -31,15 +34,22 @@ def with_previous(
     a bucket takes the last (first) row of the nearest earlier (later) bucket,
     found from a one-row-per-bucket summary.  ``order_col`` must be non-null and
     unique per key, and ``bucket`` must not decrease as ``order_col`` grows.
+
+    The input is read by two branches (rows and bucket summary).  It is one row
+    per key and time point -- a summary, not raw levels -- so by default it is
+    checkpointed once to the shared checkpoint folder, and neither branch
+    recomputes the work that produced it.
     """
+    if materialize:
+        df = tables.cut_lineage(df)
     cols = [order_col, *carry]
     prefix = "next_" if forward else "prev_"
     shift = F.lead if forward else F.lag
     pick = F.min_by if forward else F.max_by
-    step = df.withColumn("_bucket", bucket)
+    bucketed = df.withColumn("_bucket", bucket)
     inside = Window.partitionBy(*keys, "_bucket").orderBy(order_col)
-    step = step.withColumn("_near", shift(F.struct(*cols)).over(inside))
-    edge = step.groupBy(*keys, "_bucket").agg(pick(F.struct(*cols), F.col(order_col)).alias("_edge"))
+    step = bucketed.withColumn("_near", shift(F.struct(*cols)).over(inside))
+    edge = bucketed.groupBy(*keys, "_bucket").agg(pick(F.struct(*cols), F.col(order_col)).alias("_edge"))
     across = Window.partitionBy(*keys).orderBy("_bucket")
     bridge = edge.select(*keys, "_bucket", shift("_edge").over(across).alias("_bridge"))
     joined = step.join(bridge, [*keys, "_bucket"], "left")
@@ -107,7 +117,9 @@ def ewma(df: DataFrame, value_col: str, alpha: float = 0.2, key: str = "symbol",
     chunk's incoming value, and every row adds ``(1 − alpha)^i × incoming``.
     """
     bucket = bucket if bucket is not None else F.to_date("window_start")
-    rows = df.where(F.col(value_col).isNotNull()).select(
+    # Read by the chunk scan and by the final join: compute it once.
+    df = tables.cut_lineage(df.where(F.col(value_col).isNotNull()))
+    rows = df.select(
         F.col(key).alias("symbol"), "window_start", F.col(value_col).cast("double").alias("x"), bucket.alias("_bucket")
     )
     local = rows.groupBy("symbol", "_bucket").applyInPandas(
@@ -129,6 +141,4 @@ def ewma(df: DataFrame, value_col: str, alpha: float = 0.2, key: str = "symbol",
         # The series starts at its first value exactly.
         F.when(F.col("_head") & (F.col("_idx") == 1), F.col("_first")).otherwise(value).alias("ewma"),
     )
-    return df.where(F.col(value_col).isNotNull()).join(
-        out.withColumnRenamed("symbol", key), [key, "window_start"]
-    )
+    return df.join(out.withColumnRenamed("symbol", key), [key, "window_start"])
