@@ -67,8 +67,13 @@ def flatten_book(captures: DataFrame, depth: int = payloads.BOOK_DEPTH) -> DataF
 
 
 def decode_book(responses: DataFrame, depth: int = payloads.BOOK_DEPTH) -> DataFrame:
-    """Captured order-book responses to landed book-level rows."""
-    return flatten_book(successful_captures(responses), depth)
+    """Captured order-book responses to landed book-level rows.
+
+    Book bodies are large, so each is parsed once: a body that is not a JSON
+    object (malformed, truncated, an array, HTML, empty) parses to a struct of
+    nulls and yields no levels, which is what the JSON-object test would decide."""
+    ok = responses.where(F.col("status_code") == 200)
+    return flatten_book(distinct_captures(ok), depth)
 
 
 def parse_ticker(captures: DataFrame) -> DataFrame:

@@ -50,8 +50,7 @@ def orderbook_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None
     clean into silver with rule counts, then write both gold tables."""
     root = out_dir or tables.new_workspace(spark, "orderbook_pipeline")
     landed = ingest_book_responses(spark, data_dir, f"{root}/landing_order_book")
-    orderbook.write_silver(landed, f"{root}/silver_orderbook", f"{root}/silver_quarantine",
-                           f"{root}/silver_orderbook_rules")
+    orderbook.write_silver(landed, f"{root}/silver_orderbook", report_path=f"{root}/silver_orderbook_rules")
     silver = tables.read_table(spark, f"{root}/silver_orderbook", schemas.SILVER_ORDERBOOK)
     orderbook.write_gold_daily(silver, f"{root}/gold_orderbook_daily_metrics")
     orderbook.write_gold_30s(silver, f"{root}/gold_orderbook_30s_metrics")
