@@ -230,3 +230,21 @@ def test_rescue_book_counts_bad_entries(spark):
     row = decode.rescue_book(_responses(spark, [("BTC-USD", 200, body, FETCHED)])).first()
     assert (row.malformed, row.bad_entries, row.bad_time) == (False, 2, True)
     assert row.unknown_keys == {"sequence": "5"}
+
+
+def test_single_rules_and_per_side_aggregates(book):
+    assert quality.valid_price(book).count() == 11
+    assert quality.valid_size(book).count() == 11
+    assert quality.valid_side(book).count() == 10
+    assert quality.valid_symbol_list(book).count() == 11
+    flags = quality.price_band_flags(quality.silver_orderbook(book))
+    assert flags.where("NOT doge_price_reasonable").count() == 1
+    silver = quality.silver_orderbook(book)
+    keys = ["transaction_date", "symbol"]
+    vwap = _by(metrics.side_vwap_by(silver, keys).collect(), "symbol")
+    assert vwap[("BTC-USD",)].vwap_sell == D("51666.666667")
+    whales = _by(metrics.whale_counts_by(silver, keys).collect(), "symbol")
+    assert (whales[("BTC-USD",)].buy_whale_orders, whales[("BTC-USD",)].sell_whale_orders) == (1, 1)
+    intent = _by(metrics.buy_intent_by(silver, keys).collect(), "symbol")
+    assert intent[("BTC-USD",)].buy_intent_percent == D("61.442800")
+    assert intent[("ETH-USD",)].buy_intent_percent is None

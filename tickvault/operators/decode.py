@@ -21,6 +21,11 @@ def distinct_captures(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["capture_id"])
 
 
+def successful_responses(responses: DataFrame) -> DataFrame:
+    """Responses with status 200; any other status yields nothing downstream."""
+    return responses.where(F.col("status_code") == 200)
+
+
 def successful_captures(responses: DataFrame) -> DataFrame:
     """Distinct captures with status 200 whose body is a JSON object.  The status
     test runs before de-duplication (it reaches the scan and is the same for
@@ -34,10 +39,23 @@ def stamp_ingest_date(df: DataFrame) -> DataFrame:
     return df.withColumn("transaction_date", F.to_date("fetched_at"))
 
 
+def parse_book(captures: DataFrame) -> DataFrame:
+    """The book body as ``bids``, ``asks`` (arrays of text entries) and ``time``
+    text; a missing or malformed side is null."""
+    body = F.from_json("payload", payloads.BOOK_PAYLOAD_SCHEMA)
+    return captures.select("*", body.bids.alias("bids"), body.asks.alias("asks"), body.time.alias("time"))
+
+
+def top_levels(levels: Column, depth: int = payloads.BOOK_DEPTH) -> Column:
+    """The first ``depth`` entries in payload order, never re-sorted; a missing
+    side is an empty array."""
+    return F.slice(F.coalesce(levels, F.array()), 1, depth)
+
+
 def _side_levels(levels: Column, side: str, depth: int) -> Column:
     """The first ``depth`` entries of one side, in payload order, as structs."""
     return F.transform(
-        F.slice(F.coalesce(levels, F.array()), 1, depth),
+        top_levels(levels, depth),
         lambda e: F.struct(
             F.lit(side).alias("side"),
             F.get(e, 0).alias("price"),

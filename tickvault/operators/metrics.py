@@ -50,6 +50,40 @@ def whale_count(side: str, threshold: int = WHALE_THRESHOLD) -> Column:
     return F.count_if(_side(side) & (F.col("notional_value") > decimals.dec(threshold)))
 
 
+def side_notional_by(silver: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Total notional per side and group; null for a side with no rows."""
+    return silver.groupBy(*keys).agg(
+        side_notional("buy").cast(decimals.NOTIONAL).alias("total_buy_notional"),
+        side_notional("sell").cast(decimals.NOTIONAL).alias("total_sell_notional"),
+    )
+
+
+def side_vwap_by(silver: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sum of notional over sum of size per side and group, half up to six places."""
+    agg = silver.groupBy(*keys).agg(*partial_aggregates()[:4])
+    return agg.select(
+        *keys,
+        decimals.half_up_ratio("total_buy_notional", "_buy_size").alias("vwap_buy"),
+        decimals.half_up_ratio("total_sell_notional", "_sell_size").alias("vwap_sell"),
+    )
+
+
+def whale_counts_by(silver: DataFrame, keys: Sequence[str], threshold: int = WHALE_THRESHOLD) -> DataFrame:
+    """Levels per side and group with notional strictly above ``threshold``."""
+    return silver.groupBy(*keys).agg(
+        whale_count("buy", threshold).cast("bigint").alias("buy_whale_orders"),
+        whale_count("sell", threshold).cast("bigint").alias("sell_whale_orders"),
+    )
+
+
+def buy_intent_by(silver: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Buy share of notional per group; null if either side has no rows."""
+    totals = side_notional_by(silver, keys)
+    return totals.select(
+        *keys, decimals.intent_percent("total_buy_notional", "total_sell_notional").alias("buy_intent_percent")
+    )
+
+
 def partial_aggregates(threshold: int = WHALE_THRESHOLD) -> list[Column]:
     """The additive aggregates every metric derives from.  Input needs
     ``side``, ``size`` and ``notional_value``."""

@@ -33,6 +33,37 @@ def valid_rows(book: DataFrame, symbols: Sequence[str] | None = UNIVERSE) -> Dat
     return book.where(keep_filter(drop_rules(symbols)))
 
 
+def _keep(df: DataFrame, name: str, symbols: Sequence[str] | None = UNIVERSE) -> DataFrame:
+    rule = next(r for r in drop_rules(symbols) if r.name == name)
+    return df.where(rule.check())
+
+
+def valid_price(df: DataFrame) -> DataFrame:
+    """Drop a null or non-positive price."""
+    return _keep(df, "valid_price")
+
+
+def valid_size(df: DataFrame) -> DataFrame:
+    """Drop a null or non-positive size."""
+    return _keep(df, "valid_size")
+
+
+def valid_side(df: DataFrame) -> DataFrame:
+    """Keep sides exactly ``buy`` or ``sell`` (case and spaces matter)."""
+    return _keep(df, "valid_side")
+
+
+def valid_symbol_list(df: DataFrame, symbols: Sequence[str] = UNIVERSE) -> DataFrame:
+    """Keep products in ``symbols``."""
+    return _keep(df, "valid_symbol_list", symbols)
+
+
+def price_band_flags(df: DataFrame, bands: Sequence[tuple[str, str, str, str]] = PRICE_BANDS) -> DataFrame:
+    """Add one boolean column per warn rule, true when the row passes it; rows are
+    kept either way."""
+    return df.select("*", *[r.passed().alias(r.name) for r in warn_rules(bands)])
+
+
 def with_book_notional(df: DataFrame) -> DataFrame:
     """Add ``notional_value = price × size`` as ``decimal(38,13)``."""
     return df.withColumn("notional_value", decimals.notional())

@@ -21,6 +21,16 @@ def spread() -> Column:
     return decimals.difference("ask", "bid", decimals.SPREAD)
 
 
+def with_spread(df: DataFrame) -> DataFrame:
+    """Add ``bid_ask_spread``."""
+    return df.withColumn("bid_ask_spread", spread())
+
+
+def with_ticker_notional(df: DataFrame) -> DataFrame:
+    """Add ``notional_value`` of the last trade."""
+    return df.withColumn("notional_value", decimals.notional("price", "size"))
+
+
 def silver_ticker(quotes: DataFrame) -> DataFrame:
     """Typed tickers with spread and last-trade notional; ``trade_id`` and
     ``rfq_volume`` are dropped and nothing is filtered."""

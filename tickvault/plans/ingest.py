@@ -23,17 +23,27 @@ def land(rows: DataFrame, path: str) -> None:
     tables.write_table(rows, path, LANDING_PARTITIONS, mode="append")
 
 
+def land_book(levels: DataFrame, path: str) -> None:
+    """Append decoded book levels to the order-book landing."""
+    land(levels.select(*schemas.columns(schemas.BOOK_LEVELS)), path)
+
+
+def land_ticker(quotes: DataFrame, path: str) -> None:
+    """Append decoded ticker rows to the ticker landing."""
+    land(quotes.select(*schemas.columns(schemas.TICKER_QUOTES)), path)
+
+
 def ingest_book_responses(spark: SparkSession, data_dir: str, landing_path: str | None = None) -> DataFrame:
     """Decode captured order-book responses and land the levels; returns the landing."""
     path = landing_path or f"{tables.new_workspace(spark, 'landing')}/order_book"
-    land(decode.decode_book(tables.book_responses(spark, data_dir)), path)
+    land_book(decode.decode_book(tables.book_responses(spark, data_dir)), path)
     return tables.read_table(spark, path, schemas.BOOK_LEVELS)
 
 
 def ingest_ticker_responses(spark: SparkSession, data_dir: str, landing_path: str | None = None) -> DataFrame:
     """Decode captured ticker responses and land them; returns the landing."""
     path = landing_path or f"{tables.new_workspace(spark, 'landing')}/ticker"
-    land(decode.decode_ticker(tables.ticker_responses(spark, data_dir)), path)
+    land_ticker(decode.decode_ticker(tables.ticker_responses(spark, data_dir)), path)
     return tables.read_table(spark, path, schemas.TICKER_QUOTES)
 
 

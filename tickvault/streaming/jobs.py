@@ -23,6 +23,35 @@ from tickvault.streaming import sinks
 LANDING_PARTITIONS = ["transaction_date", "symbol"]
 
 
+def stream_book(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed book levels under ``path`` as a stream with the declared schema."""
+    return sinks.read_stream(spark, path, schemas.BOOK_LEVELS, max_files_per_trigger)
+
+
+def stream_ticker(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed ticker rows under ``path`` as a stream with the declared schema."""
+    return sinks.read_stream(spark, path, schemas.TICKER_QUOTES, max_files_per_trigger)
+
+
+def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Any stored table (for example silver) read as a stream of its new files."""
+    return sinks.read_stream(spark, path, schema, max_files_per_trigger)
+
+
+def stream_window_metrics(silver_stream: DataFrame, table: str, checkpoint: str,
+                          watermark: dt.timedelta | None = None) -> None:
+    """Maintain 30-second metrics from a stream of cleaned levels.  Without a
+    watermark, late rows update old windows (update mode, versioned sink); with
+    one, state is bounded and each window is appended once (file sink)."""
+    if watermark is None:
+        gold = metrics.window_metrics(silver_stream)
+        sinks.run_until_caught_up(sinks.foreach_batch(gold, sinks.VersionedSink(table, ["symbol"]), checkpoint))
+    else:
+        bounded = silver_stream.withWatermark("book_time", f"{int(watermark.total_seconds())} seconds")
+        gold = metrics.window_metrics(bounded)
+        sinks.run_until_caught_up(sinks.append_files(gold, table, checkpoint, ["symbol"]))
+
+
 def bronze(spark: SparkSession, source: str, table: str, checkpoint: str, schema,
            max_files_per_trigger: int | None = None) -> None:
     """Pick up landed files into a bronze table unchanged (declared schema, no inference)."""
@@ -118,9 +147,8 @@ def gold_30s(spark: SparkSession, source: str, table: str, checkpoint: str,
     """Maintain the 30-second metrics from landed book levels.  No lateness bound:
     a late row updates its old window, whose new version is written by the batch
     that saw it (update mode into a ``VersionedSink``)."""
-    stream = sinks.read_stream(spark, source, schemas.BOOK_LEVELS, max_files_per_trigger)
-    gold = metrics.window_metrics(quality.silver_orderbook(stream))
-    sinks.run_until_caught_up(sinks.foreach_batch(gold, sinks.VersionedSink(table, ["symbol"]), checkpoint))
+    silver = quality.silver_orderbook(stream_book(spark, source, max_files_per_trigger))
+    stream_window_metrics(silver, table, checkpoint)
 
 
 def read_gold_30s(spark: SparkSession, table: str) -> DataFrame:
@@ -133,10 +161,8 @@ def gold_30s_watermarked(spark: SparkSession, source: str, table: str, checkpoin
     """The 30-second metrics with a lateness bound: state is dropped once the
     watermark passes a window, each window is appended once when final, and
     rows later than the bound are ignored."""
-    stream = sinks.read_stream(spark, source, schemas.BOOK_LEVELS, max_files_per_trigger)
-    silver = quality.silver_orderbook(stream).withWatermark("book_time", f"{int(lateness.total_seconds())} seconds")
-    gold = metrics.window_metrics(silver)
-    sinks.run_until_caught_up(sinks.append_files(gold, table, checkpoint, ["symbol"]))
+    silver = quality.silver_orderbook(stream_book(spark, source, max_files_per_trigger))
+    stream_window_metrics(silver, table, checkpoint, lateness)
 
 
 def read_appended_gold_30s(spark: SparkSession, table: str) -> DataFrame:
