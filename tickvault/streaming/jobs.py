@@ -43,6 +43,7 @@ def stream_window_metrics(silver_stream: DataFrame, table: str, checkpoint: str,
     """Maintain 30-second metrics from a stream of cleaned levels.  Without a
     watermark, late rows update old windows (update mode, versioned sink); with
     one, state is bounded and each window is appended once (file sink)."""
+    sinks.prefer_rocksdb_state(silver_stream.sparkSession)
     if watermark is None:
         gold = metrics.window_metrics(silver_stream)
         sinks.run_until_caught_up(sinks.foreach_batch(gold, sinks.VersionedSink(table, ["symbol"]), checkpoint))
@@ -172,6 +173,7 @@ def read_appended_gold_30s(spark: SparkSession, table: str) -> DataFrame:
 def daily(spark: SparkSession, source: str, table: str, checkpoint: str,
           max_files_per_trigger: int | None = None) -> None:
     """Maintain the daily metrics from landed book levels (update mode, versioned)."""
+    sinks.prefer_rocksdb_state(spark)
     stream = sinks.read_stream(spark, source, schemas.BOOK_LEVELS, max_files_per_trigger)
     gold = metrics.daily_metrics(quality.silver_orderbook(stream))
     sinks.run_until_caught_up(
@@ -190,6 +192,7 @@ def trade_tape(spark: SparkSession, source: str, table: str, checkpoint: str,
                max_files_per_trigger: int | None = None) -> None:
     """Maintain the de-duplicated trade tape: the state holds one row of partial
     aggregates per trade, and a trade seen again updates its row."""
+    sinks.prefer_rocksdb_state(spark)
     stream = sinks.read_stream(spark, source, schemas.TICKER_QUOTES, max_files_per_trigger)
     tape = ticker_ops.finish_tape(
         stream.where(F.col("trade_id").isNotNull()).groupBy("symbol", "trade_id").agg(*ticker_ops.tape_aggregates())
@@ -208,6 +211,7 @@ def ingest_book(spark: SparkSession, source: str, landing: str, checkpoint: str,
                 max_files_per_trigger: int | None = None) -> None:
     """Decode order-book captures as they arrive and land the levels.  Capture ids
     are de-duplicated in state across batches and restarts."""
+    sinks.prefer_rocksdb_state(spark)
     stream = sinks.read_stream(spark, source, schemas.RESPONSES, max_files_per_trigger)
     sinks.run_until_caught_up(sinks.append_files(decode.decode_book(stream), landing, checkpoint, LANDING_PARTITIONS))
 
@@ -215,6 +219,7 @@ def ingest_book(spark: SparkSession, source: str, landing: str, checkpoint: str,
 def ingest_ticker(spark: SparkSession, source: str, landing: str, checkpoint: str,
                   max_files_per_trigger: int | None = None) -> None:
     """Decode ticker captures as they arrive and land them, once per capture id."""
+    sinks.prefer_rocksdb_state(spark)
     stream = sinks.read_stream(spark, source, schemas.RESPONSES, max_files_per_trigger)
     sinks.run_until_caught_up(
         sinks.append_files(decode.decode_ticker(stream), landing, checkpoint, LANDING_PARTITIONS)

@@ -46,6 +46,20 @@ def append_files(df: DataFrame, path: str, checkpoint: str, partition_by: Sequen
     return writer
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spilled to local disk, checkpointed
+    incrementally) unless another provider was chosen.  The unbounded aggregates
+    and de-duplications here hold one entry per window, trade or capture; the
+    provider is recorded in each query's checkpoint at its first run."""
+    current = spark.conf.get(_PROVIDER_KEY, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 def run_until_caught_up(writer: DataStreamWriter) -> StreamingQuery:
     """Process everything available now (in as many micro-batches as the source
     options allow), then stop; a later run resumes from the checkpoint."""
