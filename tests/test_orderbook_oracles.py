@@ -28,6 +28,9 @@ CASES = [
     ("orders_per_level_stats", ob.ORDERS_PER_LEVEL_STATS_SQL),
     ("sliding_intent_5m", ob.SLIDING_INTENT_5M_SQL),
     ("vwap_gap_trend", ob.VWAP_GAP_TREND_SQL),
+    ("market_regime_30s", ob.MARKET_REGIME_30S_SQL),
+    ("market_regime_daily", ob.MARKET_REGIME_DAILY_SQL),
+    ("whale_notional_share_30s", ob.WHALE_NOTIONAL_SHARE_30S_SQL),
 ]
 
 

@@ -222,3 +222,31 @@ def orders_per_level(silver: DataFrame) -> DataFrame:
         "max_orders",
         F.try_divide(F.col("_size").cast("double"), F.col("orders").cast("double")).alias("avg_size_per_order"),
     )
+
+
+def whale_share(silver: DataFrame, width: str = WINDOW_WIDTH, threshold: int = WHALE_THRESHOLD) -> DataFrame:
+    """Per window and product, notional held in whale levels on each side and its
+    share of the side's total (a double in [0, 1]; null when the side has no rows)."""
+    whale = F.col("notional_value") > decimals.dec(threshold)
+    agg = silver.groupBy(F.window("book_time", width).start.alias("window_start"), "symbol").agg(
+        side_notional("buy").alias("_b"),
+        side_notional("sell").alias("_s"),
+        F.sum(F.when(_side("buy") & whale, F.col("notional_value"))).alias("_wb"),
+        F.sum(F.when(_side("sell") & whale, F.col("notional_value"))).alias("_ws"),
+    )
+    zero = F.lit(0).cast(decimals.NOTIONAL)
+
+    def held(w: str, total: str) -> Column:
+        return F.when(F.col(total).isNotNull(), F.coalesce(F.col(w).cast(decimals.NOTIONAL), zero))
+
+    def share(w: str, total: str) -> Column:
+        return F.try_divide(held(w, total).cast("double"), F.col(total).cast("double"))
+
+    return agg.select(
+        "window_start",
+        "symbol",
+        held("_wb", "_b").alias("buy_whale_notional"),
+        held("_ws", "_s").alias("sell_whale_notional"),
+        share("_wb", "_b").alias("buy_whale_share"),
+        share("_ws", "_s").alias("sell_whale_share"),
+    )

@@ -154,3 +154,31 @@ def vwap_gap(gold: DataFrame) -> DataFrame:
         gap.alias("vwap_gap"),
         (F.try_divide(gap.cast("double"), mean) * 10000).alias("gap_bps"),
     )
+
+
+def market_regime(gold: DataFrame, dead_band: str = "0") -> DataFrame:
+    """Label each window by the sign of buy minus sell notional: ``bullish`` above
+    ``dead_band``, ``bearish`` below its negative, ``neutral`` in between, and
+    ``one_sided`` when a side has no rows (the delta is null)."""
+    delta = notional_delta()
+    band = decimals.dec(dead_band)
+    label = (
+        F.when(delta.isNull(), F.lit("one_sided"))
+        .when(delta > band, F.lit("bullish"))
+        .when(delta < -band, F.lit("bearish"))
+        .otherwise(F.lit("neutral"))
+    )
+    return gold.select("window_start", "symbol", delta.alias("notional_delta"), "buy_intent_percent",
+                       label.alias("regime"))
+
+
+def regime_daily(regimes: DataFrame) -> DataFrame:
+    """Windows per regime, and the summed delta, per UTC day and product."""
+    return regimes.groupBy(F.to_date("window_start").alias("day"), "symbol").agg(
+        F.count(F.lit(1)).alias("windows"),
+        F.count_if(F.col("regime") == "bullish").alias("bullish_windows"),
+        F.count_if(F.col("regime") == "bearish").alias("bearish_windows"),
+        F.count_if(F.col("regime") == "neutral").alias("neutral_windows"),
+        F.count_if(F.col("regime") == "one_sided").alias("one_sided_windows"),
+        F.sum("notional_delta").cast(decimals.NOTIONAL).alias("net_notional_delta"),
+    )

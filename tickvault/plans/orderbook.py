@@ -219,6 +219,22 @@ def vwap_gap_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+def market_regime_30s(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bullish, bearish, neutral or one-sided label per product and 30-second
+    window, from the sign of buy minus sell notional."""
+    return serving.market_regime(metrics.window_metrics(silver_frame(spark, data_dir)))
+
+
+def market_regime_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of bullish, bearish, neutral and one-sided windows per day and product."""
+    return serving.regime_daily(market_regime_30s(spark, data_dir))
+
+
+def whale_notional_share_30s(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each side's resting notional held in whale levels, per window."""
+    return metrics.whale_share(silver_frame(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Plain-SQL statements of what the jobs above return, over views named after the
 # landed tables; the test suite compares each job with its statement.
@@ -335,3 +351,32 @@ VWAP_GAP_TREND_SQL = (
     "CAST(vwap_sell - vwap_buy AS DOUBLE) / ((CAST(vwap_buy AS DOUBLE) + CAST(vwap_sell AS DOUBLE)) / 2) * 10000 "
     f"AS gap_bps FROM ({sql.GOLD_30S})"
 )
+
+_REGIMES = (
+    f"SELECT window_start, symbol, {sql.DELTA} AS notional_delta, buy_intent_percent, "
+    f"CASE WHEN {sql.DELTA} IS NULL THEN 'one_sided' WHEN {sql.DELTA} > 0 THEN 'bullish' "
+    f"WHEN {sql.DELTA} < 0 THEN 'bearish' ELSE 'neutral' END AS regime FROM ({sql.GOLD_30S})"
+)
+
+MARKET_REGIME_30S_SQL = _REGIMES
+
+MARKET_REGIME_DAILY_SQL = (
+    "SELECT CAST(window_start AS DATE) AS day, symbol, COUNT(*) AS windows, "
+    "COUNT(*) FILTER (WHERE regime = 'bullish') AS bullish_windows, "
+    "COUNT(*) FILTER (WHERE regime = 'bearish') AS bearish_windows, "
+    "COUNT(*) FILTER (WHERE regime = 'neutral') AS neutral_windows, "
+    "COUNT(*) FILTER (WHERE regime = 'one_sided') AS one_sided_windows, "
+    f"SUM(notional_delta) AS net_notional_delta FROM ({_REGIMES}) GROUP BY ALL"
+)
+
+WHALE_NOTIONAL_SHARE_30S_SQL = (
+    "SELECT window_start, symbol, CASE WHEN b IS NOT NULL THEN COALESCE(wb, 0) END AS buy_whale_notional, "
+    "CASE WHEN s IS NOT NULL THEN COALESCE(ws, 0) END AS sell_whale_notional, "
+    "CAST(CASE WHEN b IS NOT NULL THEN COALESCE(wb, 0) END AS DOUBLE) / CAST(b AS DOUBLE) AS buy_whale_share, "
+    "CAST(CASE WHEN s IS NOT NULL THEN COALESCE(ws, 0) END AS DOUBLE) / CAST(s AS DOUBLE) AS sell_whale_share "
+    f"FROM (SELECT {sql.window_start()} AS window_start, symbol, "
+    "SUM(notional) FILTER (WHERE side = 'buy') AS b, SUM(notional) FILTER (WHERE side = 'sell') AS s, "
+    "SUM(notional) FILTER (WHERE side = 'buy' AND notional > 100000) AS wb, "
+    "SUM(notional) FILTER (WHERE side = 'sell' AND notional > 100000) AS ws "
+    f"FROM {sql.silver()} WHERE book_time IS NOT NULL GROUP BY ALL)"
+)
