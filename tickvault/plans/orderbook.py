@@ -65,9 +65,13 @@ def silver_orderbook(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return tables.read_table(spark, f"{root}/silver_orderbook", schemas.SILVER_ORDERBOOK)
 
 
-def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows the drop rules remove, with the names of all rules each fails."""
-    return quality.quarantine(tables.book_levels(spark, data_dir))
+def silver_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows the drop rules remove, with the names of all rules each fails; written
+    alongside the silver table (with the rule counts) and returned as stored."""
+    root = out_dir or tables.new_workspace(spark, "silver_orderbook")
+    write_silver(tables.book_levels(spark, data_dir), f"{root}/silver_orderbook",
+                 f"{root}/silver_quarantine", f"{root}/silver_orderbook_rules")
+    return tables.read_table(spark, f"{root}/silver_quarantine", schemas.QUARANTINE)
 
 
 def expectation_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ Parquet puts partition columns last.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     DateType,
     DecimalType,
     IntegerType,
@@ -61,6 +62,8 @@ RESPONSES = _schema(
 
 SILVER_ORDERBOOK = StructType(BOOK_LEVELS.fields + [StructField("notional_value", _NOTIONAL, True)])
 
+QUARANTINE = StructType(BOOK_LEVELS.fields + [StructField("failed_rules", ArrayType(StringType()), True)])
+
 SILVER_TICKER = _schema(
     ("symbol", StringType()),
     ("price", _AMOUNT),
