@@ -30,8 +30,7 @@ def successful_captures(responses: DataFrame) -> DataFrame:
     """Distinct captures with status 200 whose body is a JSON object.  The status
     test runs before de-duplication (it reaches the scan and is the same for
     every copy); the JSON test runs once per capture after it."""
-    ok = responses.where(F.col("status_code") == 200)
-    return distinct_captures(ok).where(payloads.is_json_object("payload"))
+    return distinct_captures(successful_responses(responses)).where(payloads.is_json_object("payload"))
 
 
 def stamp_ingest_date(df: DataFrame) -> DataFrame:
@@ -67,12 +66,9 @@ def _side_levels(levels: Column, side: str, depth: int) -> Column:
 
 def flatten_book(captures: DataFrame, depth: int = payloads.BOOK_DEPTH) -> DataFrame:
     """One typed row per kept level: bids become ``buy``, asks ``sell``."""
-    body = F.from_json("payload", payloads.BOOK_PAYLOAD_SCHEMA)
-    parsed = captures.select("symbol", "fetched_at", body.alias("_b"))
-    levels = F.concat(_side_levels(F.col("_b.bids"), "buy", depth), _side_levels(F.col("_b.asks"), "sell", depth))
-    exploded = parsed.select(
-        "symbol", "fetched_at", F.col("_b.time").alias("_time"), F.inline(levels)
-    )
+    parsed = stamp_ingest_date(parse_book(captures.select("symbol", "payload", "fetched_at")))
+    levels = F.concat(_side_levels(F.col("bids"), "buy", depth), _side_levels(F.col("asks"), "sell", depth))
+    exploded = parsed.select("symbol", "transaction_date", F.col("time").alias("_time"), F.inline(levels))
     return exploded.select(
         "symbol",
         "side",
@@ -80,7 +76,7 @@ def flatten_book(captures: DataFrame, depth: int = payloads.BOOK_DEPTH) -> DataF
         payloads.to_amount(F.col("size")).alias("size"),
         F.col("orders").try_cast("int").alias("total_orders"),
         payloads.to_instant(F.col("_time")).alias("book_time"),
-        F.to_date("fetched_at").alias("transaction_date"),
+        "transaction_date",
     ).select(*columns(BOOK_LEVELS))
 
 
@@ -90,8 +86,7 @@ def decode_book(responses: DataFrame, depth: int = payloads.BOOK_DEPTH) -> DataF
     Book bodies are large, so each is parsed once: a body that is not a JSON
     object (malformed, truncated, an array, HTML, empty) parses to a struct of
     nulls and yields no levels, which is what the JSON-object test would decide."""
-    ok = responses.where(F.col("status_code") == 200)
-    return flatten_book(distinct_captures(ok), depth)
+    return flatten_book(distinct_captures(successful_responses(responses)), depth)
 
 
 def parse_ticker(captures: DataFrame) -> DataFrame:
@@ -122,7 +117,7 @@ def rescue_book(responses: DataFrame, depth: int = payloads.BOOK_DEPTH) -> DataF
     """Per successful book capture, what the fixed payload schema cannot hold:
     a malformed body, unknown top-level keys (with their JSON text), entries whose
     price or size does not convert, and a missing or unparseable time."""
-    captures = distinct_captures(responses.where(F.col("status_code") == 200))
+    captures = distinct_captures(successful_responses(responses))
     ok = payloads.is_json_object("payload")
     body = F.from_json("payload", payloads.BOOK_PAYLOAD_SCHEMA)
     parsed = captures.select("capture_id", "symbol", "payload", ok.alias("_ok"), body.alias("_b"))
@@ -150,7 +145,7 @@ def rescue_ticker(responses: DataFrame) -> DataFrame:
     text, and the sorted names of known fields present with a value that does not
     convert (amounts to ``decimal(20,8)``, ``trade_id`` to an integer, ``time``
     to an instant)."""
-    captures = distinct_captures(responses.where(F.col("status_code") == 200))
+    captures = distinct_captures(successful_responses(responses))
     ok = payloads.is_json_object("payload")
     body = F.from_json("payload", payloads.TICKER_PAYLOAD_SCHEMA)
     parsed = captures.select("capture_id", "symbol", "payload", ok.alias("_ok"), body.alias("_t"))

@@ -19,16 +19,6 @@ from pyspark.sql import functions as F
 from tickvault.functions import decimals
 from tickvault.functions.rules import WHALE_THRESHOLD
 
-METRIC_COLUMNS = [
-    "total_buy_notional",
-    "total_sell_notional",
-    "vwap_buy",
-    "vwap_sell",
-    "buy_whale_orders",
-    "sell_whale_orders",
-    "buy_intent_percent",
-]
-
 WINDOW_WIDTH = "30 seconds"
 
 

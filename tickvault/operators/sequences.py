@@ -60,10 +60,6 @@ def with_previous(
     )
 
 
-def day_of(col: str) -> Column:
-    return F.to_date(col)
-
-
 def _local_ewma(alpha: float):
     def scan(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("window_start")

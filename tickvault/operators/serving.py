@@ -21,7 +21,6 @@ VWAP_COLUMNS = ["vwap_buy", "vwap_sell"]
 INTENT_COLUMNS = ["buy_intent_percent"]
 NOTIONAL_COLUMNS = ["total_buy_notional", "total_sell_notional"]
 WHALE_COLUMNS = ["buy_whale_orders", "sell_whale_orders"]
-DASHBOARD_COLUMNS = VWAP_COLUMNS + INTENT_COLUMNS + NOTIONAL_COLUMNS + WHALE_COLUMNS + ["notional_delta"]
 
 
 def instant(value: str | dt.datetime | None) -> Column:

@@ -34,12 +34,7 @@ def with_ticker_notional(df: DataFrame) -> DataFrame:
 def silver_ticker(quotes: DataFrame) -> DataFrame:
     """Typed tickers with spread and last-trade notional; ``trade_id`` and
     ``rfq_volume`` are dropped and nothing is filtered."""
-    typed = conform_ticker(quotes)
-    return typed.select(
-        *[c for c in columns(SILVER_TICKER) if c not in ("bid_ask_spread", "notional_value")],
-        spread().alias("bid_ask_spread"),
-        decimals.notional("price", "size").alias("notional_value"),
-    )
+    return with_ticker_notional(with_spread(conform_ticker(quotes))).select(*columns(SILVER_TICKER))
 
 
 def _earliest_key() -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickvault.operators import metrics, quality
 from tickvault.plans import orderbook
 from tickvault.sources import schemas, tables
+from tickvault.streaming import jobs
 
 LANDING_PARTITIONS = ["transaction_date", "symbol"]
 
@@ -48,6 +49,17 @@ def gold_30s_stream_paths(spark: SparkSession, gold_root: str) -> tuple[str, str
     return (f"{gold_root}/_stream/{generation}/{GOLD_30S}", f"{gold_root}/_checkpoints/{generation}/{GOLD_30S}")
 
 
+def stream_gold_30s(spark: SparkSession, landing: str, gold_root: str, max_files_per_trigger: int | None = None) -> None:
+    """Run the 30-second stream for the gold root's current generation."""
+    table, checkpoint = gold_30s_stream_paths(spark, gold_root)
+    jobs.gold_30s(spark, landing, table, checkpoint, max_files_per_trigger)
+
+
+def read_stream_gold_30s(spark: SparkSession, gold_root: str) -> DataFrame:
+    table, _ = gold_30s_stream_paths(spark, gold_root)
+    return jobs.read_gold_30s(spark, table)
+
+
 def rebuild_gold(spark: SparkSession, silver: DataFrame, gold_root: str) -> str:
     """Recompute both gold tables from the whole cleaned order book, replacing
     everything they held, and start a new checkpoint generation for the

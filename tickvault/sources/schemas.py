@@ -116,7 +116,3 @@ TRADE_TAPE = _schema(
 
 def columns(schema: StructType) -> list[str]:
     return [f.name for f in schema.fields]
-
-
-def with_field(schema: StructType, name: str, dtype) -> StructType:
-    return StructType(schema.fields + [StructField(name, dtype, True)])

@@ -37,11 +37,6 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schemas.columns(schema))
 
 
-def scan_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A whole upstream table (alias of ``read_table``)."""
-    return read_table(spark, path, schema)
-
-
 def book_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, "book_levels"), schemas.BOOK_LEVELS)
 

@@ -56,7 +56,7 @@ def stream_window_metrics(silver_stream: DataFrame, table: str, checkpoint: str,
 def bronze(spark: SparkSession, source: str, table: str, checkpoint: str, schema,
            max_files_per_trigger: int | None = None) -> None:
     """Pick up landed files into a bronze table unchanged (declared schema, no inference)."""
-    stream = sinks.read_stream(spark, source, schema, max_files_per_trigger)
+    stream = stream_table(spark, source, schema, max_files_per_trigger)
     sinks.run_until_caught_up(sinks.append_files(stream, table, checkpoint))
 
 
@@ -94,7 +94,7 @@ def silver_orderbook(spark: SparkSession, source: str, silver: str, rules: str,
                      max_files_per_trigger: int | None = None) -> None:
     """Clean landed book levels as they arrive; each micro-batch writes its silver
     rows (partitioned by date, product and batch) and its per-rule counts."""
-    stream = sinks.read_stream(spark, source, schemas.BOOK_LEVELS, max_files_per_trigger)
+    stream = stream_book(spark, source, max_files_per_trigger)
     sinks.run_until_caught_up(
         sinks.foreach_batch(stream, _SilverBatch(silver, rules), checkpoint, output_mode="append")
     )
@@ -117,7 +117,7 @@ def read_rule_counts(spark: SparkSession, rules: str) -> DataFrame:
 def silver_ticker(spark: SparkSession, source: str, table: str, checkpoint: str,
                   max_files_per_trigger: int | None = None) -> None:
     """Type and enrich landed ticker rows as they arrive (stateless, exactly-once)."""
-    stream = sinks.read_stream(spark, source, schemas.TICKER_QUOTES, max_files_per_trigger)
+    stream = stream_ticker(spark, source, max_files_per_trigger)
     out = ticker_ops.silver_ticker(stream)
     sinks.run_until_caught_up(sinks.append_files(out, table, checkpoint, LANDING_PARTITIONS))
 
@@ -125,7 +125,7 @@ def silver_ticker(spark: SparkSession, source: str, table: str, checkpoint: str,
 def whale_alerts(spark: SparkSession, source: str, table: str, checkpoint: str,
                  threshold: int = WHALE_THRESHOLD, max_files_per_trigger: int | None = None) -> None:
     """Append every cleaned level above ``threshold`` notional as it lands."""
-    stream = sinks.read_stream(spark, source, schemas.BOOK_LEVELS, max_files_per_trigger)
+    stream = stream_book(spark, source, max_files_per_trigger)
     alerts = quality.silver_orderbook(stream).where(F.col("notional_value") > decimals.dec(threshold)).select(
         *WHALE_ALERT_COLUMNS
     )
@@ -174,7 +174,7 @@ def daily(spark: SparkSession, source: str, table: str, checkpoint: str,
           max_files_per_trigger: int | None = None) -> None:
     """Maintain the daily metrics from landed book levels (update mode, versioned)."""
     sinks.prefer_rocksdb_state(spark)
-    stream = sinks.read_stream(spark, source, schemas.BOOK_LEVELS, max_files_per_trigger)
+    stream = stream_book(spark, source, max_files_per_trigger)
     gold = metrics.daily_metrics(quality.silver_orderbook(stream))
     sinks.run_until_caught_up(
         sinks.foreach_batch(gold, sinks.VersionedSink(table, LANDING_PARTITIONS), checkpoint)
@@ -193,7 +193,7 @@ def trade_tape(spark: SparkSession, source: str, table: str, checkpoint: str,
     """Maintain the de-duplicated trade tape: the state holds one row of partial
     aggregates per trade, and a trade seen again updates its row."""
     sinks.prefer_rocksdb_state(spark)
-    stream = sinks.read_stream(spark, source, schemas.TICKER_QUOTES, max_files_per_trigger)
+    stream = stream_ticker(spark, source, max_files_per_trigger)
     tape = ticker_ops.finish_tape(
         stream.where(F.col("trade_id").isNotNull()).groupBy("symbol", "trade_id").agg(*ticker_ops.tape_aggregates())
     )
