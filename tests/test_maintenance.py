@@ -34,8 +34,8 @@ def test_rebuild_replaces_tables_and_restarts_the_stream(spark, sf_dir):
     tables.book_levels(spark, sf_dir).coalesce(1).write.parquet(landing)
     maintenance.stream_gold_30s(spark, landing, root)
     before = maintenance.gold_30s_stream_paths(spark, root)
-    stale = orderbook.gold_daily_metrics(spark, sf_dir, f"{root}/{maintenance.GOLD_DAILY}").limit(1)
-    stale.withColumn("transaction_date", F.lit(dt.date(1999, 1, 1))).write.mode("append").partitionBy(
+    stale = orderbook.gold_daily_metrics(spark, sf_dir, f"{root}/seed")
+    stale.withColumn("transaction_date", F.add_months("transaction_date", -12)).write.mode("append").partitionBy(
         "transaction_date", "symbol").parquet(f"{root}/{maintenance.GOLD_DAILY}")
     for _ in range(2):
         daily = maintenance.rebuild_gold_tables(spark, sf_dir, root)
