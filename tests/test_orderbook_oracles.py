@@ -35,6 +35,6 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,statement", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, name, statement):
+def test_matches_sql_statement(spark, sf_dir, duck, name, statement):
     df = getattr(ob, name)(spark, sf_dir)
     assert_same_rows(df, duck, statement)

@@ -20,7 +20,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,statement", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, duck, name, statement):
+def test_matches_sql_statement(spark, sf_dir, duck, name, statement):
     assert_same_rows(getattr(profiles, name)(spark, sf_dir), duck, statement)
 
 

@@ -2,7 +2,7 @@
 
 Whale levels (notional above the threshold) of each snapshot are bucketed into
 geometric price zones of equal relative width, ``[(1+w)^k, (1+w)^(k+1))``, so no
-per-product reference price is needed and a zone means the same thing at any
+per-product anchor price is needed and a zone means the same thing at any
 price level.  A zone that holds whale levels in at least ``min_snapshots``
 distinct snapshots of a day is a recurring zone: bids make support, asks
 resistance.  Everything is a map-side combined aggregate keyed by zone; the

@@ -1,6 +1,6 @@
-"""SQL fragments for writing reference queries in DuckDB.
+"""SQL fragments for writing cross-check queries in DuckDB.
 
-The reference statements beside each job restate what it computes in plain SQL
+The plain-SQL statements beside each job restate what it computes in plain SQL
 over the landed tables, so tests can compare the Spark job with an
 independent engine.  DuckDB keeps 16 places in ``price × size`` and divides
 decimals as doubles, so these fragments round the notional to 13 places

@@ -100,7 +100,7 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- cross-check SQL (DuckDB)
 # Independent decoders written with DuckDB's JSON functions: a number keeps its
 # literal text, casts that fail give null, and times keep six fractional digits.
 

@@ -101,6 +101,6 @@ def read_daily(spark: SparkSession, gold_daily: str) -> DataFrame:
 
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- cross-check SQL (DuckDB)
 
 COMPACT_LANDING_SQL = "SELECT symbol, side, price, size, total_orders, book_time, transaction_date FROM book_levels"

@@ -239,7 +239,7 @@ def whale_notional_share_30s(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.whale_share(silver_frame(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- cross-check SQL (DuckDB)
 # Plain-SQL statements of what the jobs above return, over views named after the
 # landed tables; the test suite compares each job with its statement.
 

@@ -53,7 +53,7 @@ def clock_disagreement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return replays.clock_disagreement(tables.book_levels(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- cross-check SQL (DuckDB)
 
 SNAPSHOT_DEDUP_SQL = "SELECT DISTINCT symbol, side, price, size, total_orders, book_time, transaction_date FROM book_levels"
 

@@ -132,7 +132,7 @@ def intent_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.score(labelled, fitted)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- cross-check SQL (DuckDB)
 
 _SNAPS = (
     f"(SELECT DISTINCT symbol, side, price, size, total_orders, book_time, transaction_date FROM book_levels "

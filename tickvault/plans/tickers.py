@@ -65,7 +65,7 @@ def daily_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- cross-check SQL (DuckDB)
 
 SILVER_TICKER_SQL = (
     "SELECT symbol, price, bid, ask, size, volume, time, transaction_date, ask - bid AS bid_ask_spread, "
