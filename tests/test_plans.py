@@ -55,3 +55,14 @@ def test_snapshot_analytics_shuffle_once(spark, sf_dir):
     for df in (snapshots.book_depth(snaps), snapshots.top_of_book(snaps), snapshots.top_n_imbalance(snaps),
                snapshots.liquidity_near_mid(snaps), snapshots.whale_walls(snaps)):
         assert _exchanges(_plan(df)) == 1
+
+
+def test_universe_filter_prunes_a_partitioned_landing(spark, sf_dir, tmp_path):
+    from tickvault.plans import maintenance
+    from tickvault.sources import schemas
+
+    path = str(tmp_path / "landing")
+    maintenance.compact(tables.book_levels(spark, sf_dir), path)
+    silver = quality.silver_orderbook(tables.read_table(spark, path, schemas.BOOK_LEVELS))
+    plan = _plan(metrics.daily_metrics(silver))
+    assert re.search(r"PartitionFilters: \[[^\]]*symbol#\d+ IN \(BTC-USD,ETH-USD,SOL-USD,ADA-USD,DOGE-USD\)", plan)
