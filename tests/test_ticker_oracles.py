@@ -14,6 +14,7 @@ CASES = [
     ("ticker_ohlc_30s", tickers.TICKER_OHLC_30S_SQL),
     ("ticker_spread_stats_daily", tickers.TICKER_SPREAD_STATS_DAILY_SQL),
     ("daily_market_report", tickers.DAILY_MARKET_REPORT_SQL),
+    ("quote_vs_book_spread_hourly", tickers.QUOTE_VS_BOOK_SPREAD_HOURLY_SQL),
 ]
 
 

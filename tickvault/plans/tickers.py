@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickvault.functions import decimals
 from tickvault.functions.rules import UNIVERSE
 from tickvault.operators import metrics, quality
+from tickvault.operators import snapshots as snapshots_ops
 from tickvault.operators import ticker as ticker_ops
 from tickvault.plans import duckdb_sql as sql
 from tickvault.sources import schemas, tables
@@ -65,6 +66,40 @@ def daily_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _spread_bps(ask: str, bid: str):
+    mid = (F.col(ask).cast("double") + F.col(bid).cast("double")) / 2
+    return F.try_divide((F.col(ask) - F.col(bid)).cast("double"), mid) * 10000
+
+
+def quote_vs_book_spread_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per universe product and UTC hour of exchange time, the mean quoted spread
+    of ticker polls and of order-book snapshots (top of book), in basis points of
+    the mid, and their gap: a consistency check between the two feeds.  Each
+    side is aggregated to (product, hour) before a full outer join of the two
+    small results."""
+    quotes = tables.ticker_quotes(spark, data_dir).where(
+        F.col("symbol").isin(*UNIVERSE) & F.col("ask").isNotNull() & F.col("bid").isNotNull()
+        & F.col("time").isNotNull()
+    )
+    ticker = quotes.groupBy("symbol", F.date_trunc("hour", "time").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("ticker_polls"), F.avg(_spread_bps("ask", "bid")).alias("ticker_spread_bps")
+    )
+    tob = snapshots_ops.top_of_book(snapshots_ops.snapshot_rows(tables.book_levels(spark, data_dir)))
+    book = tob.where(F.col("spread").isNotNull()).groupBy(
+        "symbol", F.date_trunc("hour", "book_time").alias("hour_start")
+    ).agg(F.count(F.lit(1)).alias("book_snapshots"), F.avg(_spread_bps("best_ask", "best_bid")).alias("book_spread_bps"))
+    joined = ticker.join(book, ["symbol", "hour_start"], "full_outer")
+    return joined.select(
+        "symbol",
+        "hour_start",
+        F.coalesce("ticker_polls", F.lit(0)).cast("bigint").alias("ticker_polls"),
+        "ticker_spread_bps",
+        F.coalesce("book_snapshots", F.lit(0)).cast("bigint").alias("book_snapshots"),
+        "book_spread_bps",
+        (F.col("ticker_spread_bps") - F.col("book_spread_bps")).alias("spread_bps_gap"),
+    )
+
+
 # ---------------------------------------------------------------- cross-check SQL (DuckDB)
 
 SILVER_TICKER_SQL = (
@@ -112,3 +147,19 @@ DAILY_MARKET_REPORT_SQL = (
     f"WHERE symbol IN ({sql.UNIVERSE_LIST}) GROUP BY ALL) t "
     "ON b.transaction_date = t.transaction_date AND b.symbol = t.symbol"
 )
+
+QUOTE_VS_BOOK_SPREAD_HOURLY_SQL = (
+    "SELECT COALESCE(t.symbol, b.symbol) AS symbol, COALESCE(t.hour_start, b.hour_start) AS hour_start, "
+    "COALESCE(t.n, 0) AS ticker_polls, t.bps AS ticker_spread_bps, COALESCE(b.n, 0) AS book_snapshots, "
+    "b.bps AS book_spread_bps, t.bps - b.bps AS spread_bps_gap FROM ("
+    "SELECT symbol, date_trunc('hour', time) AS hour_start, COUNT(*) AS n, "
+    "AVG(CAST(ask - bid AS DOUBLE) / ((CAST(ask AS DOUBLE) + CAST(bid AS DOUBLE)) / 2) * 10000) AS bps "
+    f"FROM ticker_quotes WHERE symbol IN ({sql.UNIVERSE_LIST}) AND ask IS NOT NULL AND bid IS NOT NULL "
+    "AND time IS NOT NULL GROUP BY ALL) t FULL OUTER JOIN ("
+    "SELECT symbol, date_trunc('hour', book_time) AS hour_start, COUNT(*) AS n, "
+    "AVG(CAST(a - b AS DOUBLE) / ((CAST(a AS DOUBLE) + CAST(b AS DOUBLE)) / 2) * 10000) AS bps FROM ("
+    "SELECT symbol, book_time, MAX(price) FILTER (WHERE side = 'buy') AS b, "
+    "MIN(price) FILTER (WHERE side = 'sell') AS a FROM (SELECT DISTINCT * FROM book_levels "
+    f"WHERE {sql.SILVER_WHERE} AND book_time IS NOT NULL) GROUP BY ALL) WHERE a IS NOT NULL AND b IS NOT NULL "
+    "GROUP BY ALL) b ON t.symbol = b.symbol AND t.hour_start = b.hour_start"
+)
