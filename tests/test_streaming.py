@@ -129,3 +129,18 @@ def test_late_row_updates_its_old_window(spark, work):
 
 def test_payload_keys_are_the_decoder_keys():
     assert set(payloads.BOOK_KEYS) == {"bids", "asks", "time"}
+
+
+def test_compacted_versions_read_the_same(spark, work):
+    schema = "transaction_date date, symbol string, total decimal(38,13)"
+    sink = sinks.VersionedSink(f"{work}/t", ["symbol"])
+    for batch_id, total in enumerate(["1", "2", "3"]):
+        rows = [(dt.date(2024, 1, 1), "BTC-USD", Decimal(total)),
+                (dt.date(2024, 1, batch_id + 1), "ETH-USD", Decimal(total))]
+        sink(spark.createDataFrame(rows, schema), batch_id)
+    struct = spark.createDataFrame([], schema).schema
+    sinks.compact_versions(spark, f"{work}/t", struct, ["transaction_date", "symbol"], ["symbol"], f"{work}/c")
+    before = sinks.read_latest(spark, f"{work}/t", struct, ["transaction_date", "symbol"])
+    after = sinks.read_latest(spark, f"{work}/c", struct, ["transaction_date", "symbol"])
+    _same(after, before)
+    assert spark.read.parquet(f"{work}/c").count() == before.count() == 4

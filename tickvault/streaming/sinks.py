@@ -103,6 +103,18 @@ def read_latest(spark: SparkSession, path: str, schema: StructType, keys: Sequen
     )
 
 
+def compact_versions(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str],
+                     partition_by: Sequence[str], out_path: str) -> None:
+    """Write the newest version of every key of a ``VersionedSink`` table to
+    ``out_path`` as one version (the highest batch id seen), so readers scan one
+    row per key again.  The stream keeps writing to ``path``; a reader can take
+    ``out_path`` plus the batches above its version."""
+    versions = spark.read.schema(with_batch_column(schema)).parquet(path)
+    top = versions.agg(F.max(BATCH_COLUMN)).first()[0]
+    latest = read_latest(spark, path, schema, keys).withColumn(BATCH_COLUMN, F.lit(top).cast("bigint"))
+    tables.write_table(latest, out_path, [*partition_by, BATCH_COLUMN], mode="overwrite")
+
+
 def foreach_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
                   output_mode: str = "update") -> DataStreamWriter:
     return df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(fn)
