@@ -328,11 +328,12 @@ PRICE_BAND_WARNINGS_SQL = " UNION ALL ".join(
 )
 
 WHALE_THRESHOLD_SWEEP_SQL = (
-    f"SELECT transaction_date, symbol, t.threshold, "
-    "COUNT(*) FILTER (WHERE side = 'buy' AND notional > t.threshold) AS buy_levels, "
-    "COUNT(*) FILTER (WHERE side = 'sell' AND notional > t.threshold) AS sell_levels "
-    f"FROM {sql.silver()} CROSS JOIN (SELECT CAST(unnest([{', '.join(map(str, WHALE_SWEEP_THRESHOLDS))}]) AS BIGINT) "
-    "AS threshold) t GROUP BY ALL"
+    "SELECT transaction_date, symbol, threshold, "
+    "COUNT(*) FILTER (WHERE side = 'buy' AND notional > threshold) AS buy_levels, "
+    "COUNT(*) FILTER (WHERE side = 'sell' AND notional > threshold) AS sell_levels FROM ("
+    "SELECT transaction_date, symbol, side, notional, "
+    f"CAST(unnest([{', '.join(map(str, WHALE_SWEEP_THRESHOLDS))}]) AS BIGINT) AS threshold FROM {sql.silver()}) "
+    "GROUP BY ALL"
 )
 
 ORDERS_PER_LEVEL_STATS_SQL = (
@@ -345,9 +346,10 @@ SLIDING_INTENT_5M_SQL = (
     "SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, symbol, "
     "CAST(b AS DECIMAL(38,13)) AS total_buy_notional, CAST(s AS DECIMAL(38,13)) AS total_sell_notional, "
     f"{sql.intent6('b', 's')} AS buy_intent_percent FROM ("
-    "SELECT make_timestamp(((epoch_us(book_time) // 30000000) - k) * 30000000) AS window_start, symbol, "
-    "SUM(notional) FILTER (WHERE side = 'buy') AS b, SUM(notional) FILTER (WHERE side = 'sell') AS s "
-    f"FROM {sql.silver()} CROSS JOIN range(10) r(k) WHERE book_time IS NOT NULL GROUP BY ALL)"
+    "SELECT make_timestamp((bucket - k) * 30000000) AS window_start, symbol, "
+    "SUM(notional) FILTER (WHERE side = 'buy') AS b, SUM(notional) FILTER (WHERE side = 'sell') AS s FROM ("
+    "SELECT symbol, side, notional, epoch_us(book_time) // 30000000 AS bucket, unnest(range(10)) AS k "
+    f"FROM {sql.silver()} WHERE book_time IS NOT NULL) GROUP BY ALL)"
 )
 
 VWAP_GAP_TREND_SQL = (
