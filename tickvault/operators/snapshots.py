@@ -228,7 +228,7 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     return candidates.withColumn(rank_name, F.row_number().over(final)).where(F.col(rank_name) <= k)
 
 
-def top_levels_by_notional(book: DataFrame, k: int = 10, spread_buckets: int = 64,
+def top_levels_by_notional(book: DataFrame, k: int = 10, spread_buckets: int = 512,
                            symbols: Sequence[str] | None = UNIVERSE) -> DataFrame:
     """The ``k`` largest distinct cleaned levels by notional per fetch day and product.
 
