@@ -34,7 +34,11 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_pe
 
 
 def append_files(df: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str] = ()) -> DataStreamWriter:
-    """Exactly-once Parquet append sink."""
+    """Exactly-once Parquet append sink.  With table partitions, each micro-batch
+    is first clustered by them, so a batch writes one file per partition it
+    touches rather than one per task and partition."""
+    if partition_by:
+        df = df.repartition(*partition_by)
     writer = (
         df.writeStream.format("parquet")
         .outputMode("append")
