@@ -32,6 +32,7 @@ def side_notional(side: str) -> Column:
 
 
 def side_size(side: str) -> Column:
+    """Sum of size over one side; null when the side has no rows."""
     return F.sum(F.when(_side(side), F.col("size")))
 
 
@@ -103,6 +104,7 @@ def finish_metrics(agg: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def grouped_metrics(silver: DataFrame, keys: Sequence[Column | str], names: Sequence[str],
                     threshold: int = WHALE_THRESHOLD) -> DataFrame:
+    """All metrics per group of ``keys`` (expressions), output as ``names``."""
     agg = silver.groupBy(*keys).agg(*partial_aggregates(threshold))
     return finish_metrics(agg, names)
 

@@ -105,6 +105,7 @@ def rule_catalog(
     symbols: Sequence[str] | None = UNIVERSE,
     bands: Sequence[tuple[str, str, str, str]] = PRICE_BANDS,
 ) -> list[Rule]:
+    """All nine rules, drop rules first, in reporting order."""
     return drop_rules(symbols) + warn_rules(bands)
 
 

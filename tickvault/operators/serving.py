@@ -36,6 +36,7 @@ def instant(value: str | dt.datetime | None) -> Column:
 
 
 def cutoff(as_of: str | dt.datetime | None, lookback: dt.timedelta = LOOKBACK) -> Column:
+    """``as_of − lookback`` as a timestamp column (constant-folded by Catalyst)."""
     return instant(as_of) - F.lit(lookback)
 
 
@@ -55,18 +56,22 @@ def _trend(gold: DataFrame, cols: list[str], as_of, lookback) -> DataFrame:
 
 
 def vwap_trend(gold: DataFrame, as_of=None, lookback: dt.timedelta = LOOKBACK) -> DataFrame:
+    """``window_start, symbol, vwap_buy, vwap_sell`` over the look-back."""
     return _trend(gold, VWAP_COLUMNS, as_of, lookback)
 
 
 def buy_intent_trend(gold: DataFrame, as_of=None, lookback: dt.timedelta = LOOKBACK) -> DataFrame:
+    """``window_start, symbol, buy_intent_percent`` over the look-back."""
     return _trend(gold, INTENT_COLUMNS, as_of, lookback)
 
 
 def notional_trend(gold: DataFrame, as_of=None, lookback: dt.timedelta = LOOKBACK) -> DataFrame:
+    """``window_start, symbol`` and both notional totals over the look-back."""
     return _trend(gold, NOTIONAL_COLUMNS, as_of, lookback)
 
 
 def whale_trend(gold: DataFrame, as_of=None, lookback: dt.timedelta = LOOKBACK) -> DataFrame:
+    """``window_start, symbol`` and both whale counts over the look-back."""
     return _trend(gold, WHALE_COLUMNS, as_of, lookback)
 
 

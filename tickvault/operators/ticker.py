@@ -61,6 +61,7 @@ def tape_aggregates() -> list[Column]:
 
 
 def finish_tape(agg: DataFrame) -> DataFrame:
+    """Flatten the tape aggregates into the tape's declared columns."""
     return agg.select(
         "symbol",
         "trade_id",

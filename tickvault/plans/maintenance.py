@@ -56,6 +56,7 @@ def stream_gold_30s(spark: SparkSession, landing: str, gold_root: str, max_files
 
 
 def read_stream_gold_30s(spark: SparkSession, gold_root: str) -> DataFrame:
+    """The 30-second table of the current stream generation."""
     table, _ = gold_30s_stream_paths(spark, gold_root)
     return jobs.read_gold_30s(spark, table)
 
@@ -97,6 +98,7 @@ def upsert_daily(spark: SparkSession, new_rows: DataFrame, landing: str, gold_da
 
 
 def read_daily(spark: SparkSession, gold_daily: str) -> DataFrame:
+    """The stored daily metrics table."""
     return orderbook.read_gold_daily(spark, gold_daily)
 
 

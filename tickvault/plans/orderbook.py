@@ -100,10 +100,12 @@ def write_gold_30s(silver: DataFrame, path: str, mode: str = "overwrite") -> Non
 
 
 def read_gold_daily(spark: SparkSession, path: str) -> DataFrame:
+    """The stored daily metrics table, columns in their declared order."""
     return tables.read_table(spark, path, schemas.GOLD_DAILY)
 
 
 def read_gold_30s(spark: SparkSession, path: str) -> DataFrame:
+    """The stored 30-second metrics table, columns in their declared order."""
     return tables.read_table(spark, path, schemas.GOLD_30S)
 
 
@@ -176,22 +178,27 @@ def recent_windows(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> Da
 
 
 def vwap_trend(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Buy and sell VWAP per product and 30-second window over the last day before ``as_of``."""
     return serving.vwap_trend(recent_gold_30s(spark, data_dir, as_of), as_of)
 
 
 def buy_intent_trend(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Buy intent per product and 30-second window over the last day before ``as_of``."""
     return serving.buy_intent_trend(recent_gold_30s(spark, data_dir, as_of), as_of)
 
 
 def notional_trend(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Buy and sell notional totals per product and window over the last day before ``as_of``."""
     return serving.notional_trend(recent_gold_30s(spark, data_dir, as_of), as_of)
 
 
 def whale_trend(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Whale level counts per side, product and window over the last day before ``as_of``."""
     return serving.whale_trend(recent_gold_30s(spark, data_dir, as_of), as_of)
 
 
 def market_trend(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Buy minus sell notional per product and window over the last day before ``as_of``."""
     return serving.market_trend(recent_gold_30s(spark, data_dir, as_of), as_of)
 
 

@@ -25,6 +25,7 @@ WINDOW_SECONDS = 30
 
 
 def snapshot_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned, de-duplicated snapshot levels of the landed book."""
     return snapshots.snapshot_rows(tables.book_levels(spark, data_dir))
 
 

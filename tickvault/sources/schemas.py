@@ -115,4 +115,5 @@ TRADE_TAPE = _schema(
 
 
 def columns(schema: StructType) -> list[str]:
+    """Column names of a schema, in order."""
     return [f.name for f in schema.fields]

@@ -28,6 +28,7 @@ def ensure_utc(spark: SparkSession) -> None:
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a landed table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -38,18 +39,22 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def book_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed order-book levels of a data folder."""
     return read_table(spark, table_path(data_dir, "book_levels"), schemas.BOOK_LEVELS)
 
 
 def ticker_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed ticker polls of a data folder."""
     return read_table(spark, table_path(data_dir, "ticker_quotes"), schemas.TICKER_QUOTES)
 
 
 def book_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captured order-book responses of a data folder."""
     return read_table(spark, table_path(data_dir, "book_responses"), schemas.RESPONSES)
 
 
 def ticker_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captured ticker responses of a data folder."""
     return read_table(spark, table_path(data_dir, "ticker_responses"), schemas.RESPONSES)
 
 

@@ -61,6 +61,7 @@ def bronze(spark: SparkSession, source: str, table: str, checkpoint: str, schema
 
 
 def read_bronze(spark: SparkSession, table: str, schema) -> DataFrame:
+    """The bronze table written by ``bronze``."""
     return tables.read_table(spark, table, schema)
 
 
@@ -101,6 +102,7 @@ def silver_orderbook(spark: SparkSession, source: str, silver: str, rules: str,
 
 
 def read_silver_orderbook(spark: SparkSession, silver: str) -> DataFrame:
+    """All silver rows written by the ``silver_orderbook`` stream."""
     return spark.read.schema(sinks.with_batch_column(schemas.SILVER_ORDERBOOK)).parquet(silver).select(
         *schemas.columns(schemas.SILVER_ORDERBOOK)
     )
@@ -136,6 +138,7 @@ WHALE_ALERT_COLUMNS = ["symbol", "side", "price", "size", "book_time", "transact
 
 
 def read_whale_alerts(spark: SparkSession, table: str) -> DataFrame:
+    """All alerts appended by ``whale_alerts``."""
     schema = schemas.SILVER_ORDERBOOK
     return spark.read.schema(schema).parquet(table).select(*WHALE_ALERT_COLUMNS)
 
@@ -153,6 +156,7 @@ def gold_30s(spark: SparkSession, source: str, table: str, checkpoint: str,
 
 
 def read_gold_30s(spark: SparkSession, table: str) -> DataFrame:
+    """The newest version of each window and product written by ``gold_30s``."""
     return sinks.read_latest(spark, table, schemas.GOLD_30S, ["window_start", "symbol"])
 
 
@@ -167,6 +171,7 @@ def gold_30s_watermarked(spark: SparkSession, source: str, table: str, checkpoin
 
 
 def read_appended_gold_30s(spark: SparkSession, table: str) -> DataFrame:
+    """The finalized windows appended by ``gold_30s_watermarked``."""
     return tables.read_table(spark, table, schemas.GOLD_30S)
 
 
@@ -182,6 +187,7 @@ def daily(spark: SparkSession, source: str, table: str, checkpoint: str,
 
 
 def read_daily(spark: SparkSession, table: str) -> DataFrame:
+    """The newest version of each day and product written by ``daily``."""
     return sinks.read_latest(spark, table, schemas.GOLD_DAILY, ["transaction_date", "symbol"])
 
 
@@ -201,6 +207,7 @@ def trade_tape(spark: SparkSession, source: str, table: str, checkpoint: str,
 
 
 def read_trade_tape(spark: SparkSession, table: str) -> DataFrame:
+    """The newest version of each trade written by ``trade_tape``."""
     return sinks.read_latest(spark, table, schemas.TRADE_TAPE, ["symbol", "trade_id"])
 
 

@@ -94,6 +94,7 @@ class VersionedSink:
 
 
 def with_batch_column(schema: StructType) -> StructType:
+    """``schema`` plus the ``batch_id`` column of versioned tables."""
     return StructType(schema.fields + [StructField(BATCH_COLUMN, LongType(), True)])
 
 
@@ -121,4 +122,5 @@ def compact_versions(spark: SparkSession, path: str, schema: StructType, keys: S
 
 def foreach_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
                   output_mode: str = "update") -> DataStreamWriter:
+    """A ``foreachBatch`` writer with its checkpoint and output mode."""
     return df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(fn)
