@@ -14,6 +14,7 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -97,6 +98,14 @@ def write_table(
     writer.parquet(path)
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for a Spark Connect session (which has none)."""
+    try:
+        return spark.sparkContext
+    except PySparkNotImplementedError:
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and working tables.
 
@@ -104,12 +113,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only when neither is set -- a local session -- a private temporary folder is
     created and registered, so later calls and ``DataFrame.checkpoint`` use it.
     """
+    context = _context(spark)
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="tickvault-")
-        spark.sparkContext.setCheckpointDir(root)
+        if context is not None:
+            context.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
@@ -119,8 +130,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     reading it, so later actions do not recompute (or re-read) its inputs."""
     spark = df.sparkSession
     root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    context = _context(spark)
+    if context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return df.checkpoint(eager=True)
 
 
