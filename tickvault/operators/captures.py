@@ -40,7 +40,9 @@ def latency(responses: DataFrame) -> DataFrame:
     """Fetch time minus exchange snapshot time, in milliseconds, per product and
     fetch hour, over successful captures whose time parses."""
     body = F.from_json("payload", payloads.BOOK_PAYLOAD_SCHEMA)
-    ok = decode.successful_captures(responses).select(
+    # A body that is not a JSON object parses to nulls, so a parsed time already
+    # implies a JSON object: one parse per capture.
+    ok = decode.distinct_captures(decode.successful_responses(responses)).select(
         "symbol", "fetched_at", payloads.to_instant(body.time).alias("_time")
     ).where(F.col("_time").isNotNull())
     delay = (F.unix_micros("fetched_at") - F.unix_micros("_time")) / 1000.0
@@ -59,7 +61,8 @@ def schema_drift(feeds: dict[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame
     carried each key and when it was first seen."""
     out = None
     for name, (df, known) in feeds.items():
-        keys = decode.successful_captures(df).select(
+        # Keys of a body that is not a JSON object are null and explode to nothing.
+        keys = decode.distinct_captures(decode.successful_responses(df)).select(
             F.lit(name).alias("feed"),
             "fetched_at",
             F.explode(F.array_distinct(F.json_object_keys("payload"))).alias("unknown_key"),
