@@ -8,19 +8,21 @@ import os
 import duckdb
 import pytest
 
+import test_ingest_oracles
 import test_orderbook_oracles
 import test_profiles
 import test_snapshot_oracles
 import test_ticker_oracles
 from compare import assert_same_rows
 from conftest import TABLES
-from tickvault.plans import orderbook, profiles, snapshots, tickers
+from tickvault.plans import ingest, orderbook, profiles, snapshots, tickers
 
 CASES = (
     [(orderbook, n, q) for n, q in test_orderbook_oracles.CASES]
     + [(snapshots, n, q) for n, q in test_snapshot_oracles.CASES]
     + [(tickers, n, q) for n, q in test_ticker_oracles.CASES]
     + [(profiles, n, q) for n, q in test_profiles.CASES]
+    + [(ingest, n, q) for n, q in test_ingest_oracles.CASES]
 )
 
 

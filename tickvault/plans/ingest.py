@@ -109,11 +109,15 @@ def _instant(text: str) -> str:
     return f"TRY_CAST(regexp_replace({text}, '(\\.[0-9]{{6}})[0-9]+', '\\1') AS TIMESTAMPTZ)"
 
 
+# DuckDB evaluates both sides of AND, so the JSON type is only asked of valid JSON.
+_IS_OBJECT = "(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE FALSE END)"
+
+
 def _ok_captures(table: str) -> str:
     return (
         f"(SELECT * FROM (SELECT * FROM {table} WHERE status_code = 200 "
         "QUALIFY row_number() OVER (PARTITION BY capture_id) = 1) "
-        "WHERE payload IS NOT NULL AND json_valid(payload) AND json_type(payload) = 'OBJECT')"
+        f"WHERE {_IS_OBJECT})"
     )
 
 
@@ -154,3 +158,94 @@ TICKER_END_TO_END_SQL = (
 )
 
 ORDERBOOK_END_TO_END_SQL = sql.GOLD_30S.replace("FROM book_levels", f"FROM ({INGEST_BOOK_RESPONSES_SQL})")
+
+
+def _distinct(table: str) -> str:
+    return f"(SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY capture_id) = 1)"
+
+
+
+RESPONSE_STATUS_SUMMARY_SQL = (
+    "SELECT feed, symbol, date_trunc('hour', fetched_at) AS hour_start, status_code, COUNT(*) AS captures, "
+    f"COUNT(*) FILTER (WHERE status_code = 200 AND NOT COALESCE({_IS_OBJECT}, FALSE)) AS malformed FROM ("
+    f"SELECT 'book' AS feed, * FROM {_distinct('book_responses')} "
+    f"UNION ALL SELECT 'ticker' AS feed, * FROM {_distinct('ticker_responses')}) GROUP BY ALL"
+)
+
+RESPONSE_LATENCY_SQL = (
+    "SELECT symbol, date_trunc('hour', fetched_at) AS hour_start, COUNT(*) AS captures, "
+    "AVG(ms) AS mean_latency_ms, MAX(ms) AS max_latency_ms, COUNT(*) FILTER (WHERE ms > 1000) AS over_1s FROM ("
+    "SELECT symbol, fetched_at, (epoch_us(fetched_at) - epoch_us(t)) / 1000.0 AS ms FROM ("
+    f"SELECT symbol, fetched_at, {_instant(_TIME_TEXT)} AS t FROM {_ok_captures('book_responses')}) "
+    "WHERE t IS NOT NULL) GROUP BY ALL"
+)
+
+
+def _unknown(keys: tuple[str, ...]) -> str:
+    known = ", ".join(f"'{k}'" for k in keys)
+    return f"NOT list_contains([{known}], k)"
+
+
+SCHEMA_DRIFT_REPORT_SQL = (
+    "SELECT feed, CAST(fetched_at AS DATE) AS fetch_date, k AS unknown_key, COUNT(*) AS captures, "
+    "MIN(fetched_at) AS first_seen FROM ("
+    "SELECT 'book' AS feed, fetched_at, unnest(list_distinct(json_keys(payload))) AS k "
+    f"FROM {_ok_captures('book_responses')} UNION ALL "
+    "SELECT 'ticker' AS feed, fetched_at, unnest(list_distinct(json_keys(payload))) AS k "
+    f"FROM {_ok_captures('ticker_responses')}) "
+    f"WHERE (feed = 'book' AND {_unknown(payloads.BOOK_KEYS)}) "
+    f"OR (feed = 'ticker' AND {_unknown(payloads.TICKER_KEYS)}) GROUP BY ALL"
+)
+
+
+def _unknown_map(keys: tuple[str, ...]) -> str:
+    known = ", ".join(f"'{k}'" for k in keys)
+    return (
+        f"map_from_entries(list_transform(list_filter(json_keys(payload), lambda k: NOT list_contains([{known}], k)), "
+        "lambda k: {'key': k, 'value': CAST(json_extract(payload, '$.\"' || k || '\"') AS VARCHAR)}))"
+    )
+
+
+def _bad_amount(text: str) -> str:
+    return f"({text} IS NOT NULL AND TRY_CAST({text} AS DECIMAL(20,8)) IS NULL)"
+
+
+def _entry_bad(side: str) -> str:
+    price, size = "json_extract_string(e, '$[0]')", "json_extract_string(e, '$[1]')"
+    return (
+        f"COALESCE(len(list_filter(CASE WHEN json_type(payload, '$.{side}') = 'ARRAY' "
+        f"THEN CAST(json_extract(payload, '$.{side}') AS JSON[])[1:50] END, "
+        f"lambda e: {_bad_amount(price)} OR {_bad_amount(size)})), 0)"
+    )
+
+
+RESCUE_BOOK_DRIFT_SQL = (
+    "SELECT capture_id, symbol, NOT ok AS malformed, "
+    f"CASE WHEN ok THEN {_unknown_map(payloads.BOOK_KEYS)} END AS unknown_keys, "
+    f"CAST(CASE WHEN ok THEN {_entry_bad('bids')} + {_entry_bad('asks')} ELSE 0 END AS INTEGER) AS bad_entries, "
+    f"CASE WHEN ok THEN {_instant(_TIME_TEXT)} IS NULL ELSE TRUE END AS bad_time "
+    f"FROM (SELECT *, COALESCE({_IS_OBJECT}, FALSE) AS ok FROM {_distinct('book_responses')} "
+    "WHERE status_code = 200)"
+)
+
+
+def _bad_ticker_field(key: str) -> str:
+    text = f"json_extract_string(payload, '$.{key}')"
+    if key in payloads.TICKER_AMOUNTS:
+        bad = _bad_amount(text)
+    elif key == "trade_id":
+        bad = f"({text} IS NOT NULL AND TRY_CAST({text} AS BIGINT) IS NULL)"
+    else:
+        bad = f"({text} IS NOT NULL AND {_instant(text)} IS NULL)"
+    return f"CASE WHEN {bad} THEN '{key}' END"
+
+
+RESCUE_TICKER_DRIFT_SQL = (
+    "SELECT capture_id, symbol, NOT ok AS malformed, "
+    f"CASE WHEN ok THEN {_unknown_map(payloads.TICKER_KEYS)} END AS unknown_keys, "
+    "CASE WHEN ok THEN list_filter(["
+    + ", ".join(_bad_ticker_field(k) for k in sorted(payloads.TICKER_KEYS))
+    + "], lambda x: x IS NOT NULL) END AS bad_fields "
+    f"FROM (SELECT *, COALESCE({_IS_OBJECT}, FALSE) AS ok FROM {_distinct('ticker_responses')} "
+    "WHERE status_code = 200)"
+)
