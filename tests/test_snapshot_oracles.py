@@ -19,6 +19,7 @@ CASES = [
     ("support_resistance", sn.SUPPORT_RESISTANCE_SQL),
     ("intent_shift_alerts", sn.INTENT_SHIFT_ALERTS_SQL),
     ("window_coverage_gaps", sn.WINDOW_COVERAGE_GAPS_SQL),
+    ("ewma_buy_intent", sn.EWMA_BUY_INTENT_SQL),
 ]
 
 

@@ -242,3 +242,15 @@ WINDOW_COVERAGE_GAPS_SQL = (
     f"SELECT DISTINCT symbol, {sql.window_start()} AS window_start FROM book_levels "
     f"WHERE {sql.SILVER_WHERE} AND book_time IS NOT NULL)) WHERE epoch(window_start) - epoch(pw) > 30"
 )
+
+# The sequential recurrence, one step per row of each product, as a recursive CTE.
+EWMA_BUY_INTENT_SQL = (
+    "WITH RECURSIVE g AS (SELECT window_start, symbol, buy_intent_percent, "
+    "row_number() OVER (PARTITION BY symbol ORDER BY window_start) AS n "
+    f"FROM ({sql.GOLD_30S}) WHERE buy_intent_percent IS NOT NULL), "
+    "e AS (SELECT window_start, symbol, buy_intent_percent, n, CAST(buy_intent_percent AS DOUBLE) AS ewma "
+    "FROM g WHERE n = 1 UNION ALL SELECT g.window_start, g.symbol, g.buy_intent_percent, g.n, "
+    "CAST(0.2 AS DOUBLE) * CAST(g.buy_intent_percent AS DOUBLE) + CAST(0.8 AS DOUBLE) * e.ewma "
+    "FROM e JOIN g ON g.symbol = e.symbol AND g.n = e.n + 1) "
+    "SELECT window_start, symbol, buy_intent_percent, ewma AS ewma_intent FROM e"
+)
