@@ -15,3 +15,11 @@ def test_runs_a_job_to_parquet(spark, sf_dir, tmp_path):
     out = str(tmp_path / "report")
     assert cli.main(["run", "top_of_book", "--data", sf_dir, "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_passes_a_reporting_instant(spark, sf_dir, tmp_path):
+    out = str(tmp_path / "trend")
+    assert cli.main(["run", "vwap_trend", "--data", sf_dir, "--out", out, "--as-of", "2026-03-04 00:00:00"]) == 0
+    early = spark.read.parquet(out).count()
+    assert early >= spark.read.parquet(out).where("window_start >= '2026-03-03 12:00:00'").count()
+    assert cli.main(["run", "top_of_book", "--data", sf_dir, "--as-of", "now"]) == 2

@@ -3,6 +3,7 @@
     python -m tickvault list
     python -m tickvault run vwap_trend --data /data/market --out /data/reports/vwap_trend
     python -m tickvault run top_of_book --data /data/market --show 20
+    python -m tickvault run dashboard_refresh --data /data/market --as-of now
 
 ``--data`` is the folder holding the landed tables; ``--out`` writes the result
 as Parquet (replacing what was there); ``--show`` prints the first rows instead.
@@ -41,6 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--data", required=True, help="folder holding the landed tables")
     run.add_argument("--out", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    run.add_argument("--as-of", help="reporting instant (UTC) for jobs that take one; 'now' for the current time")
     args = parser.parse_args(argv)
 
     catalog = jobs()
@@ -57,7 +59,14 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"tickvault-{args.job}").getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    result = catalog[args.job](spark, args.data)
+    job = catalog[args.job]
+    kwargs = {}
+    if args.as_of is not None:
+        if "as_of" not in inspect.signature(job).parameters:
+            print(f"job {args.job!r} takes no reporting instant", file=sys.stderr)
+            return 2
+        kwargs["as_of"] = None if args.as_of == "now" else args.as_of
+    result = job(spark, args.data, **kwargs)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
