@@ -18,8 +18,10 @@ def test_runs_a_job_to_parquet(spark, sf_dir, tmp_path):
 
 
 def test_passes_a_reporting_instant(spark, sf_dir, tmp_path):
-    out = str(tmp_path / "trend")
-    assert cli.main(["run", "vwap_trend", "--data", sf_dir, "--out", out, "--as-of", "2026-03-04 00:00:00"]) == 0
-    early = spark.read.parquet(out).count()
-    assert early >= spark.read.parquet(out).where("window_start >= '2026-03-03 12:00:00'").count()
+    default, early = str(tmp_path / "default"), str(tmp_path / "early")
+    assert cli.main(["run", "vwap_trend", "--data", sf_dir, "--out", default]) == 0
+    assert cli.main(["run", "vwap_trend", "--data", sf_dir, "--out", early, "--as-of", "2026-03-04 00:00:00"]) == 0
+    first = spark.read.parquet(early).agg({"window_start": "min"}).first()[0]
+    assert first is None or first.isoformat() >= "2026-03-03T00:00:00"
+    assert spark.read.parquet(early).count() >= spark.read.parquet(default).count()
     assert cli.main(["run", "top_of_book", "--data", sf_dir, "--as-of", "now"]) == 2
