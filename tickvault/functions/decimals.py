@@ -26,6 +26,7 @@ _TOTAL_OPERAND = DecimalType(37, 13)
 
 
 def col(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 

@@ -53,11 +53,13 @@ def intent6(buy: str, sell: str) -> str:
 
 
 def window_start(t: str = "book_time", seconds: int = 30) -> str:
+    """Start of the epoch-aligned window of ``t`` in DuckDB."""
     step = seconds * 1_000_000
     return f"make_timestamp((epoch_us({t}) // {step}) * {step})"
 
 
 def metric_sums(threshold: int = WHALE_THRESHOLD) -> str:
+    """The six partial sums and counts every metric derives from."""
     return (
         "SUM(notional) FILTER (WHERE side = 'buy') AS b, "
         "SUM(notional) FILTER (WHERE side = 'sell') AS s, "
@@ -77,6 +79,7 @@ METRIC_SELECT = (
 
 
 def silver(where: str = SILVER_WHERE) -> str:
+    """Cleaned levels with their 13-place notional, as a subquery."""
     return f"(SELECT *, {NOTIONAL} AS notional FROM book_levels WHERE {where})"
 
 
