@@ -28,8 +28,8 @@ from tickvault.llm.common import KEY, stored, text_key
 
 LENGTH = 200
 ANCHOR = 48
-#: Reaches that one suffix array holds; the stretches of larger groups are counted one by one.
-GROUP = 1000
+#: Reaches that one suffix array holds, some 300 bytes each; stretches of larger groups are counted one by one.
+GROUP = 20_000
 #: Stretches whose anchors are found together.
 CHUNK = 1 << 20
 
