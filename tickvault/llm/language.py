@@ -41,12 +41,15 @@ class Model:
         return Model, (self.languages, self.words, self.grams)
 
     def reset(self) -> None:
-        self.rows: list[tuple[float, ...]] = []
+        self.rows = np.empty((1024, len(self.languages)))
         self.row_of = Known(self.add)
 
     def add(self, word: str) -> int:
-        self.rows.append(self.score(word))
-        return len(self.rows) - 1
+        row = len(self.row_of)
+        if row == len(self.rows):
+            self.rows = np.concatenate([self.rows, np.empty_like(self.rows)])
+        self.rows[row] = self.score(word)
+        return row
 
     def score(self, word: str) -> tuple[float, ...]:
         if (known := self.words.get(word)) is not None:
@@ -66,12 +69,10 @@ class Model:
             if not words or not self.languages:
                 out.append((UNKNOWN, 0.0))
                 continue
-            if len(self.rows) >= REMEMBERED:
+            if len(self.row_of) >= REMEMBERED:
                 self.reset()
-            rows = list(map(self.row_of.__getitem__, words))
-            total = np.zeros(len(self.languages))
-            for row, n in zip(*np.unique(rows, return_counts=True)):
-                total += np.multiply(self.rows[row], n)
+            rows = list(map(self.row_of.__getitem__, words))  # may move the table, so look it up afterwards
+            total = self.rows[rows].sum(axis=0)
             best = int(total.argmax())
             out.append((self.languages[best], float(1 / np.exp(total - total[best]).sum())))
         return pd.DataFrame(out, columns=["lang_pred", "score"])
