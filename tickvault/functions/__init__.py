@@ -1,43 +1 @@
 """Column-level building blocks: decimal arithmetic, quality rules and payload parsing."""
-
-from tickvault.functions.decimals import (
-    AMOUNT,
-    MID,
-    NOTIONAL,
-    RATIO,
-    SIZE_SUM,
-    SPREAD,
-    half_up_ratio,
-    intent_percent,
-    midpoint,
-    notional,
-)
-from tickvault.functions.rules import (
-    PRICE_BANDS,
-    SIDES,
-    UNIVERSE,
-    WHALE_THRESHOLD,
-    Rule,
-    drop_rules,
-    warn_rules,
-)
-
-__all__ = [
-    "AMOUNT",
-    "MID",
-    "NOTIONAL",
-    "RATIO",
-    "SIZE_SUM",
-    "SPREAD",
-    "PRICE_BANDS",
-    "SIDES",
-    "UNIVERSE",
-    "WHALE_THRESHOLD",
-    "Rule",
-    "drop_rules",
-    "warn_rules",
-    "half_up_ratio",
-    "intent_percent",
-    "midpoint",
-    "notional",
-]

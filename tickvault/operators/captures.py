@@ -26,7 +26,7 @@ def status_summary(feeds: dict[str, DataFrame]) -> DataFrame:
     by capture id (combined map-side), so the payload is parsed once per copy on
     the executors and never shuffled."""
     rows = _feeds(feeds)
-    malformed = (F.col("status_code") == 200) & ~payloads.is_json_object("payload")
+    malformed = (F.col("status_code") == 200) & payloads.fields(F.col("payload")).isNull()
     per_capture = rows.groupBy(
         "feed", "symbol", F.date_trunc("hour", "fetched_at").alias("hour_start"), "status_code", "capture_id"
     ).agg(F.max(malformed).alias("_malformed"))
@@ -39,12 +39,9 @@ def status_summary(feeds: dict[str, DataFrame]) -> DataFrame:
 def latency(responses: DataFrame) -> DataFrame:
     """Fetch time minus exchange snapshot time, in milliseconds, per product and
     fetch hour, over successful captures whose time parses."""
-    body = F.from_json("payload", payloads.BOOK_PAYLOAD_SCHEMA)
-    # A body that is not a JSON object parses to nulls, so a parsed time already
-    # implies a JSON object: one parse per capture.
-    ok = decode.distinct_captures(decode.successful_responses(responses)).select(
-        "symbol", "fetched_at", payloads.to_instant(body.time).alias("_time")
-    ).where(F.col("_time").isNotNull())
+    taken = payloads.to_instant(payloads.text_field(F.col("fields"), "time")).alias("_time")
+    parsed = decode.successful_captures(responses).select("capture_id", "symbol", "fetched_at", taken)
+    ok = decode.distinct_captures(parsed).where(F.col("_time").isNotNull())
     delay = (F.unix_micros("fetched_at") - F.unix_micros("_time")) / 1000.0
     return ok.select("symbol", F.date_trunc("hour", "fetched_at").alias("hour_start"), delay.alias("_ms")).groupBy(
         "symbol", "hour_start"
@@ -62,11 +59,10 @@ def schema_drift(feeds: dict[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame
     out = None
     for name, (df, known) in feeds.items():
         # Keys of a body that is not a JSON object are null and explode to nothing.
-        keys = decode.distinct_captures(decode.successful_responses(df)).select(
-            F.lit(name).alias("feed"),
-            "fetched_at",
-            F.explode(F.array_distinct(F.json_object_keys("payload"))).alias("unknown_key"),
-        ).where(~F.col("unknown_key").isin(*known))
+        found = F.map_keys("fields").alias("keys")
+        parsed = decode.distinct_captures(decode.successful_captures(df).select("capture_id", "fetched_at", found))
+        keys = parsed.select(F.lit(name).alias("feed"), "fetched_at", F.explode("keys").alias("unknown_key"))
+        keys = keys.where(~F.col("unknown_key").isin(*known))
         out = keys if out is None else out.unionByName(keys)
     return out.groupBy("feed", F.to_date("fetched_at").alias("fetch_date"), "unknown_key").agg(
         F.count(F.lit(1)).alias("captures"),

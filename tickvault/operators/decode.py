@@ -27,10 +27,10 @@ def successful_responses(responses: DataFrame) -> DataFrame:
 
 
 def successful_captures(responses: DataFrame) -> DataFrame:
-    """Distinct captures with status 200 whose body is a JSON object.  The status
-    test runs before de-duplication (it reaches the scan and is the same for
-    every copy); the JSON test runs once per capture after it."""
-    return distinct_captures(successful_responses(responses)).where(payloads.is_json_object("payload"))
+    """Captures with status 200, with ``fields`` (null for a body that isn't a JSON
+    object) in place of the payload.  Re-deliveries are still there, to be removed
+    once only what is needed is left."""
+    return successful_responses(responses).withColumn("fields", payloads.fields(F.col("payload"))).drop("payload")
 
 
 def stamp_ingest_date(df: DataFrame) -> DataFrame:
@@ -38,23 +38,26 @@ def stamp_ingest_date(df: DataFrame) -> DataFrame:
     return df.withColumn("transaction_date", F.to_date("fetched_at"))
 
 
-def parse_book(captures: DataFrame) -> DataFrame:
-    """The book body as ``bids``, ``asks`` (arrays of text entries) and ``time``
-    text; a missing or malformed side is null."""
-    body = F.from_json("payload", payloads.BOOK_PAYLOAD_SCHEMA)
-    return captures.select("*", body.bids.alias("bids"), body.asks.alias("asks"), body.time.alias("time"))
-
-
-def top_levels(levels: Column, depth: int = payloads.BOOK_DEPTH) -> Column:
-    """The first ``depth`` entries in payload order, never re-sorted; a missing
-    side is an empty array."""
-    return F.slice(F.coalesce(levels, F.array()), 1, depth)
+def parse_book(responses: DataFrame, depth: int = payloads.BOOK_DEPTH) -> DataFrame:
+    """Distinct successful captures: ``bids`` and ``asks``, the first ``depth`` entries
+    of each as arrays of texts in payload order, and ``time``.  A body that isn't a
+    JSON object has empty sides."""
+    found = F.col("fields")
+    parsed = successful_captures(responses).select(
+        "capture_id",
+        "symbol",
+        "fetched_at",
+        payloads.side_entries(found, "bids", depth).alias("bids"),
+        payloads.side_entries(found, "asks", depth).alias("asks"),
+        payloads.text_field(found, "time").alias("time"),
+    )
+    return distinct_captures(parsed)
 
 
-def _side_levels(levels: Column, side: str, depth: int) -> Column:
-    """The first ``depth`` entries of one side, in payload order, as structs."""
+def _levels(entries: Column, side: str) -> Column:
+    """One side's entries as structs."""
     return F.transform(
-        top_levels(levels, depth),
+        entries,
         lambda e: F.struct(
             F.lit(side).alias("side"),
             F.get(e, 0).alias("price"),
@@ -64,11 +67,11 @@ def _side_levels(levels: Column, side: str, depth: int) -> Column:
     )
 
 
-def flatten_book(captures: DataFrame, depth: int = payloads.BOOK_DEPTH) -> DataFrame:
-    """One typed row per kept level: bids become ``buy``, asks ``sell``."""
-    parsed = stamp_ingest_date(parse_book(captures.select("symbol", "payload", "fetched_at")))
-    levels = F.concat(_side_levels(F.col("bids"), "buy", depth), _side_levels(F.col("asks"), "sell", depth))
-    exploded = parsed.select("symbol", "transaction_date", F.col("time").alias("_time"), F.inline(levels))
+def flatten_book(parsed: DataFrame) -> DataFrame:
+    """One typed row per kept entry: bids become ``buy``, asks ``sell``; an entry
+    that isn't an array gives a row of nulls."""
+    levels = F.concat(_levels(F.col("bids"), "buy"), _levels(F.col("asks"), "sell"))
+    exploded = stamp_ingest_date(parsed).select("symbol", "transaction_date", F.col("time").alias("_time"), F.inline(levels))
     return exploded.select(
         "symbol",
         "side",
@@ -81,31 +84,30 @@ def flatten_book(captures: DataFrame, depth: int = payloads.BOOK_DEPTH) -> DataF
 
 
 def decode_book(responses: DataFrame, depth: int = payloads.BOOK_DEPTH) -> DataFrame:
-    """Captured order-book responses to landed book-level rows.
+    """Captured order-book responses to landed book-level rows.  Each payload is
+    parsed once, and re-deliveries are removed after that."""
+    return flatten_book(parse_book(responses, depth))
 
-    Book bodies are large, so each is parsed once: a body that is not a JSON
-    object (malformed, truncated, an array, HTML, empty) parses to a struct of
-    nulls and yields no levels, which is what the JSON-object test would decide."""
-    return flatten_book(distinct_captures(successful_responses(responses)), depth)
 
-
-def parse_ticker(captures: DataFrame) -> DataFrame:
-    """One typed ticker row per capture; keys other than the known ones are ignored."""
-    body = F.from_json("payload", payloads.TICKER_PAYLOAD_SCHEMA)
-    parsed = captures.select("symbol", "fetched_at", body.alias("_t"))
+def parse_ticker(responses: DataFrame) -> DataFrame:
+    """One typed ticker row per successful capture with a JSON-object body; keys
+    other than the known ones are ignored."""
+    found = F.col("fields")
     out = {
-        **{k: payloads.to_amount(F.col(f"_t.{k}")).alias(k) for k in payloads.TICKER_AMOUNTS},
-        "trade_id": F.col("_t.trade_id").alias("trade_id"),
-        "time": payloads.to_instant(F.col("_t.time")).alias("time"),
+        **{k: payloads.to_amount(payloads.text_field(found, k)).alias(k) for k in payloads.TICKER_AMOUNTS},
+        "trade_id": payloads.text_field(found, "trade_id").alias("trade_id"),
+        "time": payloads.to_instant(payloads.text_field(found, "time")).alias("time"),
         "transaction_date": F.to_date("fetched_at").alias("transaction_date"),
         "symbol": F.col("symbol"),
     }
-    return parsed.select(*[out[c] for c in columns(TICKER_QUOTES)])
+    known = found.isNotNull().alias("known")
+    parsed = successful_captures(responses).select("capture_id", known, *[out[c] for c in columns(TICKER_QUOTES)])
+    return distinct_captures(parsed).where("known")  # tested last: a filter before would parse a second time
 
 
 def decode_ticker(responses: DataFrame) -> DataFrame:
     """Captured ticker responses to landed ticker rows."""
-    return parse_ticker(successful_captures(responses))
+    return parse_ticker(responses).select(*columns(TICKER_QUOTES))
 
 
 def _uncastable(text: Column, typed: Column) -> Column:
@@ -115,29 +117,24 @@ def _uncastable(text: Column, typed: Column) -> Column:
 
 def rescue_book(responses: DataFrame, depth: int = payloads.BOOK_DEPTH) -> DataFrame:
     """Per successful book capture, what the fixed payload schema cannot hold:
-    a malformed body, unknown top-level keys (with their JSON text), entries whose
-    price or size does not convert, and a missing or unparseable time."""
-    captures = distinct_captures(successful_responses(responses))
-    ok = payloads.is_json_object("payload")
-    body = F.from_json("payload", payloads.BOOK_PAYLOAD_SCHEMA)
-    parsed = captures.select("capture_id", "symbol", "payload", ok.alias("_ok"), body.alias("_b"))
+    a malformed body, unknown top-level keys (with their JSON text), entries that
+    aren't arrays or whose price or size does not convert, and a missing or
+    unparseable time."""
+    found, ok = F.col("fields"), F.col("fields").isNotNull()
 
     def bad_entry(e: Column) -> Column:
         price, size = F.get(e, 0), F.get(e, 1)
-        return _uncastable(price, payloads.to_amount(price)) | _uncastable(size, payloads.to_amount(size))
+        return e.isNull() | _uncastable(price, payloads.to_amount(price)) | _uncastable(size, payloads.to_amount(size))
 
-    kept = F.concat(
-        F.slice(F.coalesce(F.col("_b.bids"), F.array()), 1, depth),
-        F.slice(F.coalesce(F.col("_b.asks"), F.array()), 1, depth),
-    )
-    return parsed.select(
+    kept = F.concat(payloads.side_entries(found, "bids", depth), payloads.side_entries(found, "asks", depth))
+    return distinct_captures(successful_captures(responses).select(
         "capture_id",
         "symbol",
-        (~F.col("_ok")).alias("malformed"),
-        F.when(F.col("_ok"), payloads.unknown_keys(F.col("payload"), payloads.BOOK_KEYS)).alias("unknown_keys"),
-        F.when(F.col("_ok"), F.size(F.filter(kept, bad_entry))).otherwise(F.lit(0)).cast("int").alias("bad_entries"),
-        F.when(F.col("_ok"), payloads.to_instant(F.col("_b.time")).isNull()).otherwise(F.lit(True)).alias("bad_time"),
-    )
+        (~ok).alias("malformed"),
+        payloads.unknown_keys(found, payloads.BOOK_KEYS).alias("unknown_keys"),
+        F.when(ok, F.size(F.filter(kept, bad_entry))).otherwise(F.lit(0)).cast("int").alias("bad_entries"),
+        payloads.to_instant(payloads.text_field(found, "time")).isNull().alias("bad_time"),
+    ))
 
 
 def rescue_ticker(responses: DataFrame) -> DataFrame:
@@ -145,26 +142,19 @@ def rescue_ticker(responses: DataFrame) -> DataFrame:
     text, and the sorted names of known fields present with a value that does not
     convert (amounts to ``decimal(20,8)``, ``trade_id`` to an integer, ``time``
     to an instant)."""
-    captures = distinct_captures(successful_responses(responses))
-    ok = payloads.is_json_object("payload")
-    body = F.from_json("payload", payloads.TICKER_PAYLOAD_SCHEMA)
-    parsed = captures.select("capture_id", "symbol", "payload", ok.alias("_ok"), body.alias("_t"))
+    found, ok = F.col("fields"), F.col("fields").isNotNull()
 
-    def typed(key: str) -> Column:
-        text = F.col(f"_t.{key}")
+    def bad(key: str) -> Column:
+        text = payloads.text_field(found, key)
         if key in payloads.TICKER_AMOUNTS:
-            return payloads.to_amount(text)
-        if key == "trade_id":
-            return text.try_cast("bigint")
-        return payloads.to_instant(text)
+            return _uncastable(text, payloads.to_amount(text))
+        return _uncastable(text, text.try_cast("bigint") if key == "trade_id" else payloads.to_instant(text))
 
-    flags = F.array(
-        *[F.when(_uncastable(F.col(f"_t.{k}"), typed(k)), F.lit(k)) for k in sorted(payloads.TICKER_KEYS)]
-    )
-    return parsed.select(
+    flags = F.array(*[F.when(bad(k), F.lit(k)) for k in sorted(payloads.TICKER_KEYS)])
+    return distinct_captures(successful_captures(responses).select(
         "capture_id",
         "symbol",
-        (~F.col("_ok")).alias("malformed"),
-        F.when(F.col("_ok"), payloads.unknown_keys(F.col("payload"), payloads.TICKER_KEYS)).alias("unknown_keys"),
-        F.when(F.col("_ok"), F.filter(flags, lambda x: x.isNotNull())).alias("bad_fields"),
-    )
+        (~ok).alias("malformed"),
+        payloads.unknown_keys(found, payloads.TICKER_KEYS).alias("unknown_keys"),
+        F.when(ok, F.filter(flags, lambda x: x.isNotNull())).alias("bad_fields"),
+    ))

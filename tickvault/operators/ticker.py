@@ -131,5 +131,5 @@ def spread_stats_daily(quotes: DataFrame) -> DataFrame:
         F.count_if(F.col("ask") < F.col("bid")).alias("crossed_polls"),
         F.min("_spread").alias("min_spread"),
         F.max("_spread").alias("max_spread"),
-        F.avg("_spread").cast("double").alias("avg_spread"),
+        (F.sum("_spread").cast("double") / F.count(F.lit(1))).alias("avg_spread"),
     )

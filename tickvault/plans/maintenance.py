@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickvault.operators import metrics, quality
 from tickvault.plans import orderbook
@@ -85,14 +86,13 @@ def upsert_daily(spark: SparkSession, new_rows: DataFrame, landing: str, gold_da
     """Append a load of book levels to the landing and refresh the daily metrics
     of the dates it touches, from every row landed so far for those dates.
 
-    The touched dates are a small aggregate of the load; joined as a semi-join
-    against the date-partitioned landing, they prune the scan to those date
-    partitions.  Dynamic partition overwrite then replaces only those dates'
+    The touched dates, a few even for a large load, are named in the filter, so
+    the scan of the date-partitioned landing reads only their partitions.  Dynamic partition overwrite then replaces only those dates'
     partitions of the daily table; other dates keep their files."""
     tables.write_table(new_rows, landing, LANDING_PARTITIONS, mode="append")
-    touched = new_rows.select("transaction_date").distinct()
+    touched = [r[0] for r in new_rows.select("transaction_date").distinct().collect()]
     landed = tables.read_table(spark, landing, schemas.BOOK_LEVELS)
-    rows = landed.join(touched, "transaction_date", "left_semi")
+    rows = landed.where(F.col("transaction_date").isin(touched))
     daily = metrics.daily_metrics(quality.silver_orderbook(rows))
     tables.write_table(daily, gold_daily, LANDING_PARTITIONS, mode="overwrite", dynamic_overwrite=True)
 

@@ -1,31 +1 @@
 """Table schemas, readers, writers and working folders."""
-
-from tickvault.sources import schemas
-from tickvault.sources.tables import (
-    book_levels,
-    book_responses,
-    checkpoint_root,
-    ensure_utc,
-    new_workspace,
-    read_table,
-    table_path,
-    ticker_quotes,
-    ticker_responses,
-    with_file_order,
-    write_table,
-)
-
-__all__ = [
-    "schemas",
-    "book_levels",
-    "book_responses",
-    "checkpoint_root",
-    "ensure_utc",
-    "new_workspace",
-    "read_table",
-    "table_path",
-    "ticker_quotes",
-    "ticker_responses",
-    "with_file_order",
-    "write_table",
-]

@@ -10,6 +10,7 @@ folder created and registered as the checkpoint folder.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -88,9 +89,8 @@ def write_table(
         out = out.hint("rebalance", *partition_by)
     if partition_by or sort_within:
         out = out.sortWithinPartitions(*partition_by, *sort_within)
-    writer = out.write.mode(mode)
-    if dynamic_overwrite:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    # Always named, so that a full overwrite leaves no old partition whatever the session's setting.
+    writer = out.write.mode(mode).option("partitionOverwriteMode", "dynamic" if dynamic_overwrite else "static")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     if partition_by:
@@ -110,14 +110,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and working tables.
 
     Taken from ``spark.checkpoint.dir`` (or the SparkContext's checkpoint folder).
-    Only when neither is set -- a local session -- a private temporary folder is
-    created and registered, so later calls and ``DataFrame.checkpoint`` use it.
+    When neither is set, a local session gets a private temporary folder, registered
+    so that later calls and ``DataFrame.checkpoint`` use it.  A cluster's executors
+    share no such folder, so there it is an error.
     """
     context = _context(spark)
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root and context is not None:
         root = context.getCheckpointDir()
     if not root:
+        master = spark.conf.get("spark.master", "")
+        if not re.fullmatch(r"local(\[[^-]*\])?", master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors of {master!r} share")
         root = tempfile.mkdtemp(prefix="tickvault-")
         if context is not None:
             context.setCheckpointDir(root)
