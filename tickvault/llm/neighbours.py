@@ -23,6 +23,8 @@ from tickvault.llm.common import stored
 SAMPLE = 20_000
 #: Lists at most, so that the centres stay small enough for every task.
 LISTS = 4096
+#: Lists that every query visits at least.
+VISITED = 32
 #: Vectors that one task scans together; longer lists are split.
 BLOCK = 4096
 #: Dimensions read at a time.
@@ -85,13 +87,14 @@ def scan(queries: np.ndarray, own: np.ndarray, ids: np.ndarray, vectors: np.ndar
 
 
 def nearest(
-    vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_id", vector: str = "embedding", probe: float = 0.25
+    vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_id", vector: str = "embedding", probe: float = 0.7
 ) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``: each query's ``k`` nearest other vectors found.
 
     The score is the cosine of the original vectors in double precision; ties go to the smaller id.
-    ``probe`` is the share of lists that a query visits, and at least 8.  Vectors that have no
-    direction, or not the most common number of dimensions, take no part.
+    ``probe`` is the share of lists that a query visits, at least ``VISITED`` of them.  Vectors in
+    weak clusters need most lists for a recall above 0.9; in strong ones a quarter is enough.
+    Vectors that have no direction, or not the most common number of dimensions, take no part.
     """
     spark = vectors.sparkSession
     rows = usable(vectors, key, vector)
@@ -105,7 +108,7 @@ def nearest(
     turn = rotation(dimensions)
     sample = unit(np.stack(drawn.tolist())) @ turn
     lists = centres(sample, min(LISTS, max(1, math.isqrt(total))))
-    visited = min(len(lists), max(8, round(probe * len(lists))))
+    visited = min(len(lists), max(VISITED, round(probe * len(lists))))
     model = spark.sparkContext.broadcast((turn, lists))
 
     def assigned(count: int):
