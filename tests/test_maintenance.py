@@ -54,8 +54,9 @@ def test_upsert_touches_only_new_dates(spark, sf_dir):
     first = book.where(F.col("transaction_date") < F.lit(dt.date(2026, 3, 4)))
     second = book.where(F.col("transaction_date") >= F.lit(dt.date(2026, 3, 4)))
     gold = f"{root}/daily"
-    maintenance.upsert_daily(spark, first, f"{root}/landing", gold)
+    maintenance.upsert_daily(spark, first, f"{root}/landing", gold, "first")
     old_files = {f: os.path.getmtime(f) for f in glob.glob(f"{gold}/transaction_date=2026-03-02/*/*.parquet")}
-    maintenance.upsert_daily(spark, second, f"{root}/landing", gold)
+    for _ in range(2):  # as after a failure: the same load once more
+        maintenance.upsert_daily(spark, second, f"{root}/landing", gold, "second")
     assert old_files and all(os.path.getmtime(f) == m for f, m in old_files.items())
     _same(maintenance.read_daily(spark, gold), metrics.daily_metrics(quality.silver_orderbook(book)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import tempfile
 from decimal import Decimal
 
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 
 from compare import rows_of_spark
 from tickvault.functions import payloads
-from tickvault.operators import decode, metrics, quality
+from tickvault.operators import decode, metrics, quality, serving
 from tickvault.operators import ticker as ticker_ops
 from tickvault.sources import schemas, tables
 from tickvault.streaming import jobs, sinks
+from tickvault.streaming.current import CurrentTable, read_current
 
 
 def _deliveries(spark, df, parts: int, dest: str):
@@ -144,3 +146,49 @@ def test_compacted_versions_read_the_same(spark, work):
     after = sinks.read_latest(spark, f"{work}/c", struct, ["transaction_date", "symbol"])
     _same(after, before)
     assert spark.read.parquet(f"{work}/c").count() == before.count() == 4
+
+
+def test_current_table_stays_small_and_survives_a_retry(spark, work):
+    schema = spark.createDataFrame([], "at timestamp, symbol string, total int").schema
+    table = CurrentTable(f"{work}/t", schema, ["at", "symbol"], day="at")
+    day = dt.datetime(2024, 1, 1)
+    want = {}
+    for batch_id in range(6):
+        rows = [(day, "BTC-USD", batch_id), (day + dt.timedelta(days=batch_id % 2), f"P{batch_id}", batch_id), (None, "ETH-USD", batch_id)]
+        for _ in range(2):
+            table(spark.createDataFrame(rows, schema), batch_id)
+        want.update({r[:2]: r[2] for r in rows})
+    got = read_current(spark, f"{work}/t", schema).collect()
+    assert len(got) == len(want) and {(r["at"], r["symbol"]): r["total"] for r in got} == want
+    assert len(glob.glob(f"{work}/t/*/*")) <= 6  # three days with two slots each
+
+
+def test_live_chain_counts_a_failed_batch_once(spark, sf_dir, work, monkeypatch):
+    """Silver and gold equal the batch jobs although a gold batch fails after its write and runs again."""
+    source = tables.read_table(spark, tables.table_path(sf_dir, "book_responses"), schemas.RESPONSES)
+    deliver = _deliveries(spark, source, 3, f"{work}/incoming")
+    deliver(range(2))
+    write = CurrentTable.__call__
+
+    def fail_once(self, batch, batch_id):
+        write(self, batch, batch_id)
+        monkeypatch.setattr(CurrentTable, "__call__", write)
+        raise RuntimeError("lost after writing")
+
+    jobs.live_dashboard(spark, f"{work}/incoming", f"{work}/live", 1)
+    deliver(range(1, 3))  # the second delivery comes again
+    monkeypatch.setattr(CurrentTable, "__call__", fail_once)
+    with pytest.raises(Exception, match="lost after writing"):
+        jobs.live_dashboard(spark, f"{work}/incoming", f"{work}/live", 1)
+    jobs.live_dashboard(spark, f"{work}/incoming", f"{work}/live", 1)
+    book = decode.decode_book(source)
+    silver = quality.silver_orderbook(book)
+    _same(jobs.read_silver_orderbook(spark, f"{work}/live/silver"), silver)
+    _same(jobs.read_rule_counts(spark, f"{work}/live/rules"), quality.expectation_report(book))
+    gold = metrics.window_metrics(silver)
+    _same(jobs.read_gold_30s(spark, f"{work}/live/gold_30s"), gold)
+    _same(jobs.read_daily(spark, f"{work}/live/gold_daily"), metrics.daily_metrics(silver))
+    serving.register_views(spark, {"current_30s": jobs.read_gold_30s(spark, f"{work}/live/gold_30s")})
+    as_of = "2026-03-04 12:00:00"
+    for name in ("vwap_trend", "buy_intent_trend", "notional_trend", "whale_trend", "market_trend"):
+        _same(serving.run_dashboard_sql(spark, name, as_of, "current_30s"), getattr(serving, name)(gold, as_of))

@@ -82,17 +82,20 @@ def rebuild_gold_tables(spark: SparkSession, data_dir: str, gold_root: str | Non
     return orderbook.read_gold_daily(spark, f"{root}/{GOLD_DAILY}")
 
 
-def upsert_daily(spark: SparkSession, new_rows: DataFrame, landing: str, gold_daily: str) -> None:
-    """Append a load of book levels to the landing and refresh the daily metrics
-    of the dates it touches, from every row landed so far for those dates.
-
-    The touched dates, a few even for a large load, are named in the filter, so
-    the scan of the date-partitioned landing reads only their partitions.  Dynamic partition overwrite then replaces only those dates'
-    partitions of the daily table; other dates keep their files."""
-    tables.write_table(new_rows, landing, LANDING_PARTITIONS, mode="append")
+def upsert_daily(spark: SparkSession, new_rows: DataFrame, landing: str, gold_daily: str, load: str) -> None:
+    """Add a load of book levels to the landing and refresh the daily metrics of
+    the dates it touches, from every row landed so far for those dates.
+
+    ``load`` names the load.  Its rows have partitions of their own, so running the same
+    load again replaces them and counts nothing twice.  The touched dates, a few even for
+    a large load, are named in the filter, and only their partitions are read and written."""
+    named = new_rows.withColumn("load", F.lit(load))
+    tables.write_table(named, landing, [*LANDING_PARTITIONS, "load"], dynamic_overwrite=True)
     touched = [r[0] for r in new_rows.select("transaction_date").distinct().collect()]
+    date = F.col("transaction_date")
+    known = date.isin([d for d in touched if d is not None])
     landed = tables.read_table(spark, landing, schemas.BOOK_LEVELS)
-    rows = landed.where(F.col("transaction_date").isin(touched))
+    rows = landed.where(known | date.isNull() if None in touched else known)
     daily = metrics.daily_metrics(quality.silver_orderbook(rows))
     tables.write_table(daily, gold_daily, LANDING_PARTITIONS, mode="overwrite", dynamic_overwrite=True)
 

@@ -19,6 +19,7 @@ from tickvault.operators import decode, metrics, quality
 from tickvault.operators import ticker as ticker_ops
 from tickvault.sources import schemas, tables
 from tickvault.streaming import sinks
+from tickvault.streaming.current import CurrentTable, read_current
 
 LANDING_PARTITIONS = ["transaction_date", "symbol"]
 
@@ -41,12 +42,13 @@ def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger:
 def stream_window_metrics(silver_stream: DataFrame, table: str, checkpoint: str,
                           watermark: dt.timedelta | None = None) -> None:
     """Maintain 30-second metrics from a stream of cleaned levels.  Without a
-    watermark, late rows update old windows (update mode, versioned sink); with
+    watermark, late rows update old windows (update mode into a ``CurrentTable``); with
     one, state is bounded and each window is appended once (file sink)."""
     sinks.prefer_rocksdb_state(silver_stream.sparkSession)
     if watermark is None:
         gold = metrics.window_metrics(silver_stream)
-        sinks.run_until_caught_up(sinks.foreach_batch(gold, sinks.VersionedSink(table, ["symbol"]), checkpoint))
+        current = CurrentTable(table, schemas.GOLD_30S, ["window_start", "symbol"], day="window_start")
+        sinks.run_until_caught_up(sinks.foreach_batch(gold, current, checkpoint))
     else:
         bounded = silver_stream.withWatermark("book_time", f"{int(watermark.total_seconds())} seconds")
         gold = metrics.window_metrics(bounded)
@@ -68,52 +70,28 @@ def read_bronze(spark: SparkSession, table: str, schema) -> DataFrame:
 # ---------------------------------------------------------------- silver
 
 
-class _SilverBatch:
-    """Writes one micro-batch of the cleaned order book and its rule counts.  The
-    batch is persisted so the rows and the counts come from one read of its files."""
-
-    def __init__(self, silver: str, rules: str):
-        self.silver = silver
-        self.rules = rules
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            counts = quality.expectation_report(batch).withColumn(
-                sinks.BATCH_COLUMN, F.lit(batch_id).cast("bigint")
-            )
-            tables.write_table(counts.coalesce(1), self.rules, [sinks.BATCH_COLUMN], mode="overwrite",
-                               dynamic_overwrite=True, rebalance=False)
-            rows = quality.silver_orderbook(batch).withColumn(sinks.BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-            tables.write_table(rows, self.silver, [*LANDING_PARTITIONS, sinks.BATCH_COLUMN], mode="overwrite",
-                               dynamic_overwrite=True)
-        finally:
-            batch.unpersist()
-
-
 def silver_orderbook(spark: SparkSession, source: str, silver: str, rules: str, checkpoint: str,
                      max_files_per_trigger: int | None = None) -> None:
-    """Clean landed book levels as they arrive; each micro-batch writes its silver
-    rows (partitioned by date, product and batch) and its per-rule counts."""
+    """Clean landed book levels as they arrive, and keep the counts of all quality rules.
+
+    Silver goes to the exactly-once file sink: a stream that reads it sees the rows of
+    each micro-batch once, also when a batch had to run again."""
     stream = stream_book(spark, source, max_files_per_trigger)
-    sinks.run_until_caught_up(
-        sinks.foreach_batch(stream, _SilverBatch(silver, rules), checkpoint, output_mode="append")
-    )
+    rows = quality.silver_orderbook(stream)
+    sinks.run_until_caught_up(sinks.append_files(rows, silver, f"{checkpoint}/rows", LANDING_PARTITIONS))
+    counts = quality.expectation_report(stream_book(spark, source, max_files_per_trigger))
+    table = CurrentTable(rules, schemas.EXPECTATIONS, ["rule"])
+    sinks.run_until_caught_up(sinks.foreach_batch(counts, table, f"{checkpoint}/rules"))
 
 
 def read_silver_orderbook(spark: SparkSession, silver: str) -> DataFrame:
     """All silver rows written by the ``silver_orderbook`` stream."""
-    return spark.read.schema(sinks.with_batch_column(schemas.SILVER_ORDERBOOK)).parquet(silver).select(
-        *schemas.columns(schemas.SILVER_ORDERBOOK)
-    )
+    return tables.read_table(spark, silver, schemas.SILVER_ORDERBOOK)
 
 
 def read_rule_counts(spark: SparkSession, rules: str) -> DataFrame:
-    """Rule counts summed over all micro-batches."""
-    counts = spark.read.schema(sinks.with_batch_column(schemas.EXPECTATIONS)).parquet(rules)
-    return counts.groupBy("rule", "action").agg(
-        F.sum("passed").cast("bigint").alias("passed"), F.sum("failed").cast("bigint").alias("failed")
-    )
+    """Rule counts over everything that the ``silver_orderbook`` stream has read."""
+    return read_current(spark, rules, schemas.EXPECTATIONS)
 
 
 def silver_ticker(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -149,15 +127,14 @@ def read_whale_alerts(spark: SparkSession, table: str) -> DataFrame:
 def gold_30s(spark: SparkSession, source: str, table: str, checkpoint: str,
              max_files_per_trigger: int | None = None) -> None:
     """Maintain the 30-second metrics from landed book levels.  No lateness bound:
-    a late row updates its old window, whose new version is written by the batch
-    that saw it (update mode into a ``VersionedSink``)."""
+    a late row updates its old window in the stored table."""
     silver = quality.silver_orderbook(stream_book(spark, source, max_files_per_trigger))
     stream_window_metrics(silver, table, checkpoint)
 
 
 def read_gold_30s(spark: SparkSession, table: str) -> DataFrame:
-    """The newest version of each window and product written by ``gold_30s``."""
-    return sinks.read_latest(spark, table, schemas.GOLD_30S, ["window_start", "symbol"])
+    """The current row of each window and product written by ``gold_30s``."""
+    return read_current(spark, table, schemas.GOLD_30S)
 
 
 def gold_30s_watermarked(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -177,18 +154,36 @@ def read_appended_gold_30s(spark: SparkSession, table: str) -> DataFrame:
 
 def daily(spark: SparkSession, source: str, table: str, checkpoint: str,
           max_files_per_trigger: int | None = None) -> None:
-    """Maintain the daily metrics from landed book levels (update mode, versioned)."""
-    sinks.prefer_rocksdb_state(spark)
-    stream = stream_book(spark, source, max_files_per_trigger)
-    gold = metrics.daily_metrics(quality.silver_orderbook(stream))
-    sinks.run_until_caught_up(
-        sinks.foreach_batch(gold, sinks.VersionedSink(table, LANDING_PARTITIONS), checkpoint)
-    )
+    """Maintain the daily metrics from landed book levels."""
+    stream_daily_metrics(quality.silver_orderbook(stream_book(spark, source, max_files_per_trigger)), table, checkpoint)
+
+
+def stream_daily_metrics(silver_stream: DataFrame, table: str, checkpoint: str) -> None:
+    """Maintain the daily metrics from a stream of cleaned levels."""
+    sinks.prefer_rocksdb_state(silver_stream.sparkSession)
+    current = CurrentTable(table, schemas.GOLD_DAILY, ["transaction_date", "symbol"], day="transaction_date")
+    sinks.run_until_caught_up(sinks.foreach_batch(metrics.daily_metrics(silver_stream), current, checkpoint))
 
 
 def read_daily(spark: SparkSession, table: str) -> DataFrame:
-    """The newest version of each day and product written by ``daily``."""
-    return sinks.read_latest(spark, table, schemas.GOLD_DAILY, ["transaction_date", "symbol"])
+    """The current row of each day and product written by ``daily``."""
+    return read_current(spark, table, schemas.GOLD_DAILY)
+
+
+# ---------------------------------------------------------------- the whole chain
+
+
+def live_dashboard(spark: SparkSession, captures: str, root: str, max_files_per_trigger: int | None = None) -> None:
+    """Take new order-book captures through landing and silver into both gold tables.
+
+    Each step reads the table before it as a stream with its own checkpoint under
+    ``root``, so a run that fails anywhere goes on from there when it is started again."""
+    at = {name: f"{root}/{name}" for name in ("landing", "silver", "rules", "gold_30s", "gold_daily")}
+    done = lambda name: f"{root}/_checkpoints/{name}"
+    ingest_book(spark, captures, at["landing"], done("landing"), max_files_per_trigger)
+    silver_orderbook(spark, at["landing"], at["silver"], at["rules"], done("silver"))
+    for name, keep in (("gold_30s", stream_window_metrics), ("gold_daily", stream_daily_metrics)):
+        keep(stream_table(spark, at["silver"], schemas.SILVER_ORDERBOOK), at[name], done(name))
 
 
 # ---------------------------------------------------------------- tickers
