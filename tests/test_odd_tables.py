@@ -11,11 +11,12 @@ import pytest
 import test_ingest_oracles
 import test_orderbook_oracles
 import test_profiles
+import test_signals
 import test_snapshot_oracles
 import test_ticker_oracles
 from compare import assert_same_rows
 from conftest import TABLES
-from tickvault.plans import ingest, orderbook, profiles, snapshots, tickers
+from tickvault.plans import ingest, orderbook, profiles, signals, snapshots, tickers
 
 CASES = (
     [(orderbook, n, q) for n, q in test_orderbook_oracles.CASES]
@@ -23,6 +24,7 @@ CASES = (
     + [(tickers, n, q) for n, q in test_ticker_oracles.CASES]
     + [(profiles, n, q) for n, q in test_profiles.CASES]
     + [(ingest, n, q) for n, q in test_ingest_oracles.CASES]
+    + [(signals, n, q) for n, q in test_signals.CASES]
 )
 
 

@@ -138,3 +138,31 @@ def ewma(df: DataFrame, value_col: str, alpha: float = 0.2, key: str = "symbol",
         F.when(F.col("_head") & (F.col("_idx") == 1), F.col("_first")).otherwise(value).alias("ewma"),
     )
     return df.join(out.withColumnRenamed("symbol", key), [key, "window_start"])
+
+
+def as_of(rows: DataFrame, points: DataFrame, at: str, time: str, key: str = "symbol",
+          forward: bool = False, at_same_time: bool = True) -> DataFrame:
+    """Add ``point``: for each row the latest of ``points`` with its ``key`` up to the
+    instant ``at``, however old; with ``forward`` the first one from then on.
+
+    ``point`` is a struct of the columns of ``points``, whose instants ``time`` are unique per
+    key, or null.  ``at_same_time`` tells whether one at the very instant counts.  Rows and
+    points are merged by hour and key; an hour without a point takes over that of the hour
+    before, from a summary of one row per hour.
+    """
+    last = F.lit(None).cast(points.select(F.struct("*")).schema[0].dataType)
+    none = F.lit(None).cast(rows.select(F.struct("*")).schema[0].dataType)
+    both = rows.select(F.col(key).alias("_key"), F.col(at).alias("_at"), F.struct("*").alias("_row"), last.alias("_point"))
+    both = both.unionByName(points.select(
+        F.col(key).alias("_key"), F.col(time).alias("_at"), none.alias("_row"), F.struct("*").alias("_point")))
+    both = tables.cut_lineage(both.withColumn("_hour", F.date_trunc("hour", "_at")))
+
+    direction = F.desc if forward else F.asc
+    tie = F.col("_point").isNull() if at_same_time else F.col("_point").isNotNull()
+    inside = Window.partitionBy("_key", "_hour").orderBy(direction("_at"), tie).rowsBetween(Window.unboundedPreceding, 0)
+    pick = F.min_by if forward else F.max_by
+    hours = both.groupBy("_key", "_hour").agg(pick("_point", F.when(F.col("_point").isNotNull(), F.col("_at"))).alias("_edge"))
+    earlier = Window.partitionBy("_key").orderBy(direction("_hour")).rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("_key", "_hour", F.last("_edge", ignorenulls=True).over(earlier).alias("_edge"))
+    found = both.withColumn("_near", F.last("_point", ignorenulls=True).over(inside)).where("_row is not null")
+    return found.join(hours, ["_key", "_hour"], "left").select("_row.*", F.coalesce("_near", "_edge").alias("point"))
