@@ -69,12 +69,12 @@ def heavy_price_levels(silver: DataFrame, support: float = 0.001) -> DataFrame:
     """Prices that recur in at least ``support`` of a (product, side)'s rows.
 
     Counts per (symbol, side, price) are combined map-side; the per-(symbol,
-    side) totals are a second tiny aggregate joined back (adaptive execution
+    side) totals are sums of these counts, joined back (adaptive execution
     broadcasts it once its measured size is small), so no task ever holds a whole
     product's prices.
     """
     counts = silver.groupBy("symbol", "side", "price").agg(F.count(F.lit(1)).alias("est_count"))
-    totals = silver.groupBy("symbol", "side").agg(F.count(F.lit(1)).alias("_n"))
+    totals = counts.groupBy("symbol", "side").agg(F.sum("est_count").alias("_n"))
     threshold = F.col("_n") * F.lit(support)
     return (
         counts.join(totals, ["symbol", "side"])

@@ -64,11 +64,7 @@ def _local_ewma(alpha: float):
     def scan(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("window_start")
         x = pdf["x"].to_numpy(dtype="float64")
-        local = [0.0] * len(x)
-        acc = 0.0
-        for i, v in enumerate(x):
-            acc = alpha * v + (1.0 - alpha) * acc
-            local[i] = acc
+        local = pd.Series([0.0, *x]).ewm(alpha=alpha, adjust=False).mean().to_numpy()[1:]
         return pd.DataFrame(
             {
                 "symbol": pdf["symbol"].to_numpy(),
