@@ -26,7 +26,7 @@ def test_held_out_accuracy(spark):
 
 def test_texts_without_letters_and_no_model(spark):
     df = spark.createDataFrame([("aa", "kalo mi"), ("bb", "schung")], "lang string, text string")
-    odd = spark.createDataFrame([(None,), ("",), ("12 _ !",), ("ж",)], "text string")
+    odd = spark.createDataFrame([(None,), ("",), ("12 _ ! ½",), ("ж",)], "text string")
     got = [r.p.lang_pred for r in odd.select(language.identify(F.col("text"), language.fit(df), odd).alias("p")).collect()]
     assert got[:3] == ["und"] * 3 and got[3] in ("aa", "bb")
     none = language.fit(df.limit(0))

@@ -65,7 +65,7 @@ class Model:
         """Language and its probability; ``und`` and 0 for a text without letters."""
         find, out = re.compile(r"[^\W\d_]+").findall, []
         for text in texts:
-            words = find(text.lower()) if text else []
+            words = find(text.lower()) if text and any(map(str.isalpha, text)) else []  # "½" is a word to ``find``
             if not words or not self.languages:
                 out.append((UNKNOWN, 0.0))
                 continue

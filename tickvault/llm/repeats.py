@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.llm.common import KEY, stored, text_key
@@ -146,20 +146,23 @@ def repeated(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     texts = docs.select(*text_key(F.col(text)), F.col(text).alias("text")).where(F.octet_length("text") >= LENGTH)
     places = "first int, at int, last int"
-    found = texts.mapInPandas(_found_anchors, f"{KEY_TYPES}, {places}, gram long, reach long")
-    gram, reach = Window.partitionBy("gram"), Window.partitionBy("gram", "reach")
-    found = found.withColumn("differ", F.min("reach").over(gram) != F.max("reach").over(gram))
-    found = found.withColumn("copies", F.count("*").over(reach))
-    found = found.withColumn("nth", F.row_number().over(reach.orderBy(*KEY, "first")))
-    found = found.where("copies > 1 or differ")
-    found = found.withColumn("large", F.sum((F.col("nth") == 1).cast("int")).over(gram) > GROUP)
-    found = stored(found.drop("reach"), "anchors")
+    found = stored(texts.mapInPandas(_found_anchors, f"{KEY_TYPES}, {places}, gram long, reach long"), "anchors")
+    # Joins with stored aggregates rather than windows: Spark can split the places of a frequent passage over tasks.
+    differ = (F.min("reach") != F.max("reach")).alias("differ")
+    again = stored(found.groupBy("gram").agg(F.count("*").alias("n"), differ).where("n > 1").drop("n"), "frequent")
+    found = stored(found.join(again, "gram"), "repeated-anchors")
+    one = F.min(F.struct(*KEY, "first", "at", "last")).alias("one")
+    reaches = stored(found.groupBy("gram", "reach", "differ").agg(F.count("*").alias("copies"), one), "distinct-reaches")
 
     end = (F.col("last") + LENGTH).alias("end")
-    whole = found.where("copies > 1").select(*KEY, F.col("first").alias("begin"), end).distinct()
+    whole = found.join(reaches.where("copies > 1").select("gram", "reach"), ["gram", "reach"])
+    whole = whole.select(*KEY, F.col("first").alias("begin"), end).distinct()
 
+    different = reaches.where("differ")
+    large = stored(different.groupBy("gram").agg((F.count("*") > GROUP).alias("large")), "group-sizes")
+    different = different.join(large, "gram").select("gram", "copies", "large", "one.*")
     place = F.struct("first", "at", "last", "gram", (F.col("copies") == 1).alias("alone"), "large")
-    compare = found.where("differ and nth = 1").groupBy(*KEY).agg(F.collect_list(place).alias("places"))
+    compare = different.groupBy(*KEY).agg(F.collect_list(place).alias("places"))
     form = f"{KEY_TYPES}, first int, at int, gram long, alone boolean, large boolean, body binary"
     bodies = texts.join(compare, KEY).mapInPandas(_with_text, form).dropDuplicates([*KEY, "first"])
     bodies = stored(bodies, "reaches")
