@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 
 from compare import assert_same_rows
+from tickvault.operators import distributions
 from tickvault.plans import duckdb_sql as sql
 from tickvault.plans import profiles
 
@@ -85,3 +86,12 @@ def test_distinct_prices_within_five_percent(spark, sf_dir, duck):
         n, d = exact[(r.transaction_date, r.symbol, r.side)]
         assert r.rows == n
         assert abs(r.distinct_prices - d) <= 0.05 * d
+
+
+def test_quantiles_are_stored_values_beyond_double_precision(spark):
+    sizes = [f"123456789012.{n:08d}" for n in range(12345600, 12345700, 7)]
+    rows = spark.createDataFrame([("BTC-USD", "buy", s) for s in sizes], "symbol string, side string, text string")
+    rows = rows.selectExpr("date'2026-03-02' as transaction_date", "symbol", "side", "cast(text as decimal(20,8)) as size")
+    found = distributions.size_quantiles(rows).first()
+    assert found["rows"] == len(sizes)
+    assert {str(found[c]) for c in ("p50", "p90", "p99")} <= set(sizes)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.operators import ticker as ticker_ops
+from tickvault.sources import tables
 
 # Rank error of the quantile sketch is at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
@@ -25,12 +26,29 @@ QUANTILE_ACCURACY = 10000
 DISTINCT_RSD = 0.01
 
 
+def _quantiles(rows: DataFrame, group: Sequence[str], value: str, quantiles: Sequence[float], count: str) -> DataFrame:
+    """Row ``count`` and ``_q``, the approximate ``quantiles`` of ``value`` per group.
+
+    The sketch computes in doubles, which can't hold every decimal.  A second pass therefore takes
+    the stored value nearest to each estimate.  The estimates, one row per group, are written out
+    first, so that Spark knows their size when it chooses the join.
+    """
+    estimate = F.percentile_approx(F.col(value).cast("double"), list(quantiles), QUANTILE_ACCURACY)
+    found = rows.groupBy(*group).agg(F.count(F.lit(1)).alias(count), estimate.alias("_estimates"))
+    path = tables.new_workspace(rows.sparkSession, "quantiles")
+    found.write.parquet(path)
+    found = rows.sparkSession.read.schema(found.schema).parquet(path)
+    same = [F.col(f"row.{g}").eqNullSafe(F.col(f"sketch.{g}")) for g in group]
+    nearest = [
+        F.min_by(value, F.abs(F.col(value).cast("double") - F.col("_estimates")[i])) for i in range(len(quantiles))
+    ]
+    joined = rows.alias("row").join(found.alias("sketch"), same)
+    return joined.groupBy(*[f"row.{g}" for g in group], count).agg(F.array(*nearest).alias("_q"))
+
+
 def size_quantiles(silver: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.99)) -> DataFrame:
     """Approximate size quantiles per day, product and side, with the exact row count."""
-    agg = silver.groupBy("transaction_date", "symbol", "side").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.percentile_approx("size", list(quantiles), QUANTILE_ACCURACY).alias("_q"),
-    )
+    agg = _quantiles(silver, ["transaction_date", "symbol", "side"], "size", quantiles, "rows")
     names = [f"p{int(round(q * 100))}" for q in quantiles]
     return agg.select(
         "transaction_date", "symbol", "side", "rows", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)]
@@ -50,18 +68,13 @@ def spread_median(quotes: DataFrame) -> DataFrame:
     rows = quotes.where(F.col("ask").isNotNull() & F.col("bid").isNotNull()).select(
         "transaction_date", "symbol", ticker_ops.spread().alias("_spread")
     )
-    return rows.groupBy("transaction_date", "symbol").agg(
-        F.count(F.lit(1)).alias("polls"),
-        F.percentile_approx("_spread", 0.5, QUANTILE_ACCURACY).alias("median_spread"),
-    )
+    agg = _quantiles(rows, ["transaction_date", "symbol"], "_spread", [0.5], "polls")
+    return agg.select("transaction_date", "symbol", "polls", F.col("_q")[0].alias("median_spread"))
 
 
 def price_bands(silver: DataFrame, low: float = 0.001, high: float = 0.999) -> DataFrame:
     """Suggested warn-only band per product: the ``low`` and ``high`` price quantiles."""
-    agg = silver.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.percentile_approx("price", [low, high], QUANTILE_ACCURACY).alias("_q"),
-    )
+    agg = _quantiles(silver, ["symbol"], "price", [low, high], "rows")
     return agg.select("symbol", "rows", F.col("_q")[0].alias("low_price"), F.col("_q")[1].alias("high_price"))
 
 

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickvault.sources import tables
 
@@ -63,45 +64,30 @@ def with_previous(
 def _local_ewma(alpha: float):
     def scan(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("window_start")
-        x = pdf["x"].to_numpy(dtype="float64")
-        local = pd.Series([0.0, *x]).ewm(alpha=alpha, adjust=False).mean().to_numpy()[1:]
-        return pd.DataFrame(
-            {
-                "symbol": pdf["symbol"].to_numpy(),
-                "window_start": pdf["window_start"].to_numpy(),
-                "_bucket": pdf["_bucket"].to_numpy(),
-                "_idx": range(1, len(x) + 1),
-                "_local": local,
-                "_first": [x[0]] * len(x),
-            }
-        )
+        local = pd.Series([0.0, *pdf["_x"]]).ewm(alpha=alpha, adjust=False).mean().to_numpy()[1:]
+        return pdf.assign(_idx=range(1, len(pdf) + 1), _local=local, _first=pdf["_x"].iloc[0])
 
     return scan
 
 
-def _carries(alpha: float):
+def _carries(alpha: float, key: str):
     def scan(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_bucket")
+        carry = float(pdf["_start"].iloc[0])
         carries = []
-        heads = []
-        carry = None
-        for n, end, first in zip(pdf["_n"], pdf["_end"], pdf["_first"]):
-            heads.append(carry is None)
-            if carry is None:
-                carry = float(first)
+        for n, end in zip(pdf["_n"], pdf["_end"]):
             carries.append(carry)
             carry = (1.0 - alpha) ** int(n) * carry + float(end)
-        return pd.DataFrame({"symbol": pdf["symbol"].to_numpy(), "_bucket": pdf["_bucket"].to_numpy(),
-                             "_carry": carries, "_head": heads})
+        return pdf[[key, "_bucket"]].assign(_carry=carries, _head=[True] + [False] * (len(pdf) - 1))
 
     return scan
 
 
 def ewma(df: DataFrame, value_col: str, alpha: float = 0.2, key: str = "symbol",
          bucket: Column | None = None) -> DataFrame:
-    """Exponentially weighted moving average of ``value_col`` per ``key`` in
-    ``window_start`` order, skipping null values: the first value starts the
-    series and each later one gives ``alpha × x + (1 − alpha) × previous``.
+    """Add ``ewma``, the exponentially weighted moving average of ``value_col`` per ``key``
+    in ``window_start`` order; rows with a null value are left out.  The first value starts
+    the series and each later one gives ``alpha × x + (1 − alpha) × previous``.
 
     The recurrence is linear, so it is evaluated as a two-level scan: each
     (key, day) chunk runs the recurrence from zero in its own task, a tiny
@@ -109,31 +95,22 @@ def ewma(df: DataFrame, value_col: str, alpha: float = 0.2, key: str = "symbol",
     chunk's incoming value, and every row adds ``(1 − alpha)^i × incoming``.
     """
     bucket = bucket if bucket is not None else F.to_date("window_start")
-    # Read by the chunk scan and by the final join: compute it once.
-    df = tables.cut_lineage(df.where(F.col(value_col).isNotNull()))
-    rows = df.select(
-        F.col(key).alias("symbol"), "window_start", F.col(value_col).cast("double").alias("x"), bucket.alias("_bucket")
-    )
-    local = rows.groupBy("symbol", "_bucket").applyInPandas(
-        _local_ewma(alpha),
-        "symbol string, window_start timestamp, _bucket date, _idx long, _local double, _first double",
-    )
-    summary = local.groupBy("symbol", "_bucket").agg(
+    rows = df.where(F.col(value_col).isNotNull())
+    rows = rows.withColumns({"_x": F.col(value_col).cast("double"), "_bucket": bucket})
+    form = StructType([*rows.schema.fields, *StructType.fromDDL("_idx long, _local double, _first double").fields])
+    # Read by the summary and by the final join: compute it once.
+    local = tables.cut_lineage(rows.groupBy(key, "_bucket").applyInPandas(_local_ewma(alpha), form))
+    summary = local.groupBy(key, "_bucket").agg(
         F.max("_idx").alias("_n"),
         F.max_by("_local", "_idx").alias("_end"),
-        F.first("_first").alias("_first"),
-    )
-    carries = summary.groupBy("symbol").applyInPandas(
-        _carries(alpha), "symbol string, _bucket date, _carry double, _head boolean"
+        F.first("_first").alias("_start"),
     )
+    form = StructType([*summary.select(key, "_bucket").schema.fields, *StructType.fromDDL("_carry double, _head boolean").fields])
+    carries = summary.groupBy(key).applyInPandas(_carries(alpha, key), form)
     value = F.col("_local") + F.pow(F.lit(1.0 - alpha), F.col("_idx")) * F.col("_carry")
-    out = local.join(carries, ["symbol", "_bucket"]).select(
-        "symbol",
-        "window_start",
-        # The series starts at its first value exactly.
-        F.when(F.col("_head") & (F.col("_idx") == 1), F.col("_first")).otherwise(value).alias("ewma"),
-    )
-    return df.join(out.withColumnRenamed("symbol", key), [key, "window_start"])
+    # The series starts at its first value exactly.
+    value = F.when(F.col("_head") & (F.col("_idx") == 1), F.col("_first")).otherwise(value)
+    return local.join(carries, [key, "_bucket"]).select(*df.columns, value.alias("ewma"))
 
 
 def as_of(rows: DataFrame, points: DataFrame, at: str, time: str, key: str = "symbol",

@@ -213,33 +213,13 @@ def support_resistance(snaps: DataFrame, width: str = WINDOW_WIDTH) -> DataFrame
     )
 
 
-def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
-                    spread: str, rank_name: str = "rank") -> DataFrame:
-    """The first ``k`` rows per group under ``order``, in two steps so that no
-    single task sorts a whole (possibly huge) group: rows are first cut to ``k``
-    per (group, ``spread``) sub-group, and only those candidates are ranked per
-    group.  ``order`` must be a total order for the result to be deterministic."""
-    candidates = (
-        df.withColumn("_pre", F.row_number().over(Window.partitionBy(*group, spread).orderBy(*order)))
-        .where(F.col("_pre") <= k)
-        .drop("_pre")
-    )
-    final = Window.partitionBy(*group).orderBy(*order)
-    return candidates.withColumn(rank_name, F.row_number().over(final)).where(F.col(rank_name) <= k)
-
-
-def top_levels_by_notional(book: DataFrame, k: int = 10, spread_buckets: int = 512,
-                           symbols: Sequence[str] | None = UNIVERSE) -> DataFrame:
+def top_levels_by_notional(book: DataFrame, k: int = 10, symbols: Sequence[str] | None = UNIVERSE) -> DataFrame:
     """The ``k`` largest distinct cleaned levels by notional per fetch day and product.
 
-    A day of a hot product can hold a large share of all rows, so rows are spread
-    over ``spread_buckets`` sub-groups by a hash of the whole row: replays land in
-    the same sub-group (de-duplication and the first cut share one shuffle) and
-    only ``k × spread_buckets`` candidates per group reach the final ranking."""
-    rows = quality.valid_rows(quality.conform_book(book), symbols).withColumn(
-        "_spread", F.pmod(F.xxhash64(*quality.BOOK_COLUMNS), F.lit(spread_buckets))
-    )
-    distinct = quality.with_book_notional(rows.repartition("transaction_date", "symbol", "_spread").dropDuplicates())
+    Replays are removed by the whole row, which spreads a hot product evenly.  Each task then cuts
+    its rows to ``k`` per group before they are shuffled for the ranking."""
+    rows = quality.valid_rows(quality.conform_book(book), symbols)
+    distinct = quality.with_book_notional(rows.dropDuplicates())
     order = [
         F.col("notional_value").desc(),
         F.col("book_time").asc_nulls_last(),
@@ -248,7 +228,8 @@ def top_levels_by_notional(book: DataFrame, k: int = 10, spread_buckets: int = 5
         F.col("size").desc(),
         F.col("total_orders").desc_nulls_last(),
     ]
-    top = top_k_per_group(distinct, ["transaction_date", "symbol"], order, k, "_spread")
+    rank = F.row_number().over(Window.partitionBy("transaction_date", "symbol").orderBy(*order))
+    top = distinct.withColumn("rank", rank).where(F.col("rank") <= k)
     return top.select(
         "transaction_date", "symbol", F.col("rank").cast("int").alias("rank"), "side", "price", "size", "book_time",
         "notional_value",
