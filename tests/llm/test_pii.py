@@ -60,3 +60,13 @@ def test_identifiers_are_learned_from_context(spark):
     assert sum("part number" in (t or "") and "<" not in t for t in masked) == 60
     assert pii.mask(df).columns == df.columns and masked.count(None) == 1
     assert pii.mask(df.limit(0)).collect() == []
+
+
+def test_common_words_earn_no_trust(spark):
+    rng = random.Random(3)
+    rows = [(f"we asked the user{i}@mail.example today",) for i in range(40)]
+    rows += [("the cat saw the dog near the house and the tree",)] * 100
+    rows += [(f"see the {rng.getrandbits(64):016x}a1 commit",) for _ in range(5)]
+    masked = [r.text for r in pii.mask(spark.createDataFrame(rows, "text string")).collect()]
+    assert sum("commit" in t and "<" not in t for t in masked) == 5
+    assert masked.count("we asked the <email> today") == 40

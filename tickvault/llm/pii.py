@@ -1,11 +1,11 @@
 """Personal data in texts: fixed patterns, and identifiers found by the company they keep.
 
 Emails, IP addresses, card and phone numbers are found by pattern.  They are the seeds: the words
-before them become lexical patterns, and so do the words before strings of letters and digits that
-might be identifiers.  Patterns and strings form a graph.  A pattern is as credible as the strings
-that follow it, a string as the patterns before it, and a few rounds of scoring let seeds vouch for
-patterns, these for new strings, and those for further patterns.  Credible strings are reported as
-``id``.  The graph holds hashes of the strings, not the strings.
+before them become lexical patterns.  A pattern is trusted by how often a seed follows it among all
+the places where it stands before any word, so common words earn no trust.  Trusted patterns vouch
+for the strings that follow them, and after a few rounds these vouch for further patterns.  Strings
+in a credible place, or credible over all their places, are reported as ``id``.  The graph holds
+hashes of the strings and words, not the words.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickvault.llm.common import KEY, stored, text_key
+from tickvault.llm.common import KEY, let, stored, text_key
 
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("email", "ip", "card", "phone", "id")
@@ -28,12 +28,18 @@ PATTERNS = {
 #: Twelve or more letters and digits, both present.
 CANDIDATE = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{12,}+"
 
+#: What words are made of, and what may stand singly inside them.
+SIGNS, JOINTS = r"\p{L}\p{M}\p{Nd}", "-./:_"
+WORD_START = rf"(?<![{SIGNS}])(?<![{SIGNS}][{JOINTS}])"
+#: Splits a text before each word.  Space and signs that may begin an email or phone number go.
+BEFORE_WORD = rf"(?<![\s._%+-])[\s._%+-]*+{WORD_START}(?=[{SIGNS}])"
+
 #: Words before a string that serve as its patterns, and characters searched for them.
 WORDS, REACH = 4, 80
 ROUNDS = 3
 #: Distinct strings that a pattern must precede, and doubt added to every pattern.
 SUPPORT, DOUBT = 3, 1.0
-#: Score from which a string counts as an identifier.
+#: Score from which a string, or one place of it, counts as an identifier.
 CONFIDENT = 0.8
 
 SPAN = "struct<start: int, rank: int, end: int>"
@@ -79,10 +85,12 @@ def _sound(kind: str, value: Column) -> Column:
 
 
 def _before(text: Column, start: Column) -> Column:
-    """The last ``WORDS`` words before a place, each with its distance; distance 0 touches it."""
+    """Hashes of the last ``WORDS`` words before the one at a place, the nearest first."""
     left = F.substring(text, F.greatest(start - REACH, F.lit(0)) + 1, F.least(start, F.lit(REACH)))
-    words = F.slice(F.reverse(F.split(F.lower(left), r"[\x20\x09-\x0D]+")), 1, WORDS)
-    return F.filter(F.transform(words, lambda w, i: F.when(w != "", F.concat_ws(":", i, w))), lambda w: w.isNotNull())
+    words = F.reverse(F.split(F.lower(F.concat(left, F.lit("x"))), BEFORE_WORD, -1))  # "x" stands for the word itself
+    cut = F.when(start > REACH, 1).otherwise(0)  # the farthest word may lack its beginning
+    near = let(words, lambda w: F.slice(w, 2, F.greatest(F.least(F.size(w) - 1 - cut, F.lit(WORDS)), F.lit(0))))
+    return F.transform(near, lambda w: F.xxhash64(w))
 
 
 def _of_kind(text: Column, rank: int, kind: str) -> Column:
@@ -99,19 +107,39 @@ def entities(text: Column) -> Column:
     return F.concat(*(_of_kind(text, rank, kind) for rank, kind in enumerate(KINDS)))
 
 
-def credible(found: DataFrame) -> DataFrame:
-    """Hashes of the candidate strings that the pattern graph finds credible, for rows of one ``entity`` each."""
+def occurrences(docs: DataFrame, text: str = "text") -> DataFrame:
+    """For each ``word`` hash, how often it stands 1, 2, ... ``WORDS`` places before another word."""
+    words = F.reverse(F.split(F.lower(F.col(text)), BEFORE_WORD, -1))
+    words = docs.select(F.posexplode(words).alias("later", "word")).where("later > 0")
+    counts = [F.count_if(F.col("later") >= distance).alias(f"n{distance}") for distance in range(1, WORDS + 1)]
+    return words.groupBy(F.xxhash64("word").alias("word")).agg(*counts).select("word", F.array(*(f"n{d}" for d in range(1, WORDS + 1))).alias("seen"))
+
+
+def credible(found: DataFrame, seen: DataFrame) -> DataFrame:
+    """The candidates that the pattern graph finds credible, as ``string`` and the ``patterns`` before it.
+
+    ``found`` has one ``entity`` a row and the number of ``copies`` of its text, ``seen`` comes from
+    ``occurrences``.
+    """
     seed = F.col("entity.rank") < KINDS.index("id")
-    edges = found.select(F.explode("entity.patterns").alias("pattern"), "entity.string", seed.alias("seed")).distinct()
-    edges = stored(edges, "pattern-graph")
-    scores = edges.where("not seed").select("string").distinct().withColumn("score", F.lit(0.0))
+    places = found.groupBy("entity.string", "entity.patterns", seed.alias("seed")).agg(F.sum("copies").alias("n"))
+    places = stored(places, "pattern-places")
+    pattern = ["distance", "word"]
+    edges = places.select("*", F.posexplode_outer("patterns").alias(*pattern))
+    links = edges.where("word is not null").groupBy(*pattern, "string", "seed").agg(F.sum("n").alias("n"))
+    common = links.groupBy(*pattern).agg(F.count_distinct("string").alias("strings")).where(F.col("strings") >= SUPPORT)
+    common = common.join(seen, "word").select(*pattern, F.get("seen", F.col("distance")).alias("total"))
+    links = stored(links.join(common, pattern), "pattern-graph")
+    scores = places.where("not seed").select("string").distinct().withColumn("score", F.lit(0.0))
     for _ in range(ROUNDS):
-        known = edges.join(scores, "string", "left").groupBy("pattern")
-        trust = F.sum(F.when(F.col("seed"), 1.0).otherwise(F.col("score"))) / (F.count("*") + DOUBT)
-        patterns = known.agg(trust.alias("trust"), F.count("*").alias("n")).where(F.col("n") >= SUPPORT)
-        scores = edges.where("not seed").join(patterns, "pattern").groupBy("string")
-        scores = scores.agg((1 - F.exp(F.sum(F.log(1 - F.col("trust"))))).alias("score"))
-    return scores.where(F.col("score") >= CONFIDENT).select("string")
+        personal = F.sum(F.col("n") * F.when(F.col("seed"), 1.0).otherwise(F.coalesce("score", F.lit(0.0))))
+        trust = F.least(personal, F.col("total")) / (F.col("total") + DOUBT)
+        trusted = links.join(scores, "string", "left").groupBy(*pattern, "total").agg(trust.alias("trust")).where("trust > 0")
+        credit = 1 - F.exp(F.sum(F.log(1 - F.coalesce("trust", F.lit(0.0)))))
+        credits = edges.where("not seed").join(trusted, pattern, "left").groupBy("string", "patterns", "n").agg(credit.alias("credit"))
+        credits = stored(credits, "pattern-credits")
+        scores = credits.groupBy("string").agg((F.sum(F.col("n") * F.col("credit")) / F.sum("n")).alias("score"))
+    return credits.join(scores, "string").where(F.greatest("credit", "score") >= CONFIDENT).select("string", "patterns")
 
 
 def spans(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -121,15 +149,16 @@ def spans(docs: DataFrame, text: str = "text") -> DataFrame:
     there; an identifier that overlaps one of them is left out.
     """
     rows = docs.select(*text_key(F.col(text)), entities(F.col(text)).alias("entities")).where(F.size("entities") > 0)
-    rows = stored(rows.dropDuplicates(KEY), "entities")
-    found = rows.select(*KEY, F.explode("entities").alias("entity"))
-    new = found.where(F.col("entity.rank") == KINDS.index("id")).join(credible(found), F.col("entity.string") == F.col("string"))
-    new = new.groupBy(*KEY).agg(F.collect_list(F.col("entity.start")).alias("new"))
+    rows = stored(rows.groupBy(*KEY).agg(F.first("entities").alias("entities"), F.count("*").alias("copies")), "entities")
+    found = rows.select(*KEY, "copies", F.explode("entities").alias("entity"))
+    ids = found.where(F.col("entity.rank") == KINDS.index("id")).select(*KEY, "entity.*")
+    new = ids.join(credible(found, occurrences(docs, text)), ["string", "patterns"])
+    new = new.groupBy(*KEY).agg(F.collect_list(F.struct("start", "rank", "end")).alias("new"))
     fixed = F.filter("entities", lambda e: e["rank"] < KINDS.index("id"))
+    fixed = F.transform(fixed, lambda e: F.struct(e["start"].alias("start"), e["rank"].alias("rank"), e["end"].alias("end")))
     rows = rows.join(new, KEY, "left").withColumn("fixed", fixed)
-    clear = lambda e: ~F.exists("fixed", lambda b: (b["start"] < e["end"]) & (e["start"] < b["end"]))
-    kept = F.filter("entities", lambda e: (e["rank"] < KINDS.index("id")) | (F.array_contains(F.coalesce("new", F.array().cast("array<int>")), e["start"]) & clear(e)))
-    listed = F.array_sort(F.transform(kept, lambda e: F.struct(e["start"].alias("start"), e["rank"].alias("rank"), e["end"].alias("end"))))
+    clear = F.filter("new", lambda e: ~F.exists("fixed", lambda b: (b["start"] < e["end"]) & (e["start"] < b["end"])))
+    listed = F.array_sort(F.concat("fixed", F.coalesce(clear, F.array().cast(f"array<{SPAN}>"))))
     return rows.select(*KEY, listed.alias("spans")).where(F.size("spans") > 0)
 
 
