@@ -31,3 +31,10 @@ def test_texts_without_letters_and_no_model(spark):
     assert got[:3] == ["und"] * 3 and got[3] in ("aa", "bb")
     none = language.fit(df.limit(0))
     assert {r.p.lang_pred for r in df.select(language.identify(F.col("text"), none, df).alias("p")).collect()} == {"und"}
+
+
+def test_copies_take_one_place_in_the_sample(spark):
+    letters = "abcdefghijklmnopqrst"
+    rows = [("aa", f"{x * 3} {x * 3}") for x in letters for _ in range(50)]
+    model = language.fit(spark.createDataFrame(rows, "lang string, text string"), sample=len(letters))
+    assert set(model.words) == {x * 3 for x in letters}

@@ -19,7 +19,7 @@ from tickvault.llm.common import Known
 
 UNKNOWN = "und"
 LONGEST = 5
-#: Documents that the model is fitted on, per language at most.
+#: Different texts that the model is fitted on, per language at most.
 SAMPLE = 500
 #: Words and n-grams seen less often in the sample are left to shorter n-grams.
 LEAST = 2
@@ -94,15 +94,15 @@ def frequencies(counts: DataFrame, languages: list[str]) -> dict[str, tuple[floa
 
 
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = SAMPLE) -> Model:
-    """Fit on at most ``sample`` documents of each language, taken by hash of their text.
+    """Fit on at most ``sample`` different texts of each language, taken by their hash.
 
     Rows without text or language are left out.  The counts that reach the driver are those of the
     sample, so their size doesn't grow with the table.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
     drawn = F.row_number().over(Window.partitionBy("lang").orderBy("drawn"))
-    keys = rows.select("lang", F.xxhash64("text").alias("drawn")).withColumn("nth", drawn).where(F.col("nth") <= sample)
-    keys = keys.select("lang", "drawn").distinct()
+    keys = rows.select("lang", F.xxhash64("text").alias("drawn")).distinct()
+    keys = keys.withColumn("nth", drawn).where(F.col("nth") <= sample).select("lang", "drawn")
     taken = rows.withColumn("drawn", F.xxhash64("text")).join(keys, ["lang", "drawn"]).dropDuplicates(["lang", "drawn"])
     found = taken.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("term"))
     words = found.groupBy("lang", "term").agg(F.count("*").alias("n")).cache()
