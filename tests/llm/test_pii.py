@@ -70,3 +70,13 @@ def test_common_words_earn_no_trust(spark):
     masked = [r.text for r in pii.mask(spark.createDataFrame(rows, "text string")).collect()]
     assert sum("commit" in t and "<" not in t for t in masked) == 5
     assert masked.count("we asked the <email> today") == 40
+
+
+def test_identifiers_of_any_form(spark):
+    made_up = ["X1234567A", "123456789", "123-45-6789", "GB00 ABCD 1234 5678 9012 34", "7"]
+    rows = [(f"please write to user{i}@mail.example about it",) for i in range(60)]
+    rows += [(f"please write to {x} about it",) for x in made_up]
+    rows += [("please write to X7654321B 4012888888881881 about it",), ("it took 12 of 2019 days",)]
+    masked = [r.text for r in pii.mask(spark.createDataFrame(rows, "text string")).collect()]
+    assert masked.count("please write to <id> about it") == len(made_up)
+    assert "please write to <id> <card> about it" in masked and "it took 12 of 2019 days" in masked

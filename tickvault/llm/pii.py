@@ -10,6 +10,8 @@ hashes of the strings and words, not the words.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,14 +27,16 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Twelve or more letters and digits, both present.
-CANDIDATE = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{12,}+"
-
 #: What words are made of, and what may stand singly inside them.
 SIGNS, JOINTS = r"\p{L}\p{M}\p{Nd}", "-./:_"
 WORD_START = rf"(?<![{SIGNS}])(?<![{SIGNS}][{JOINTS}])"
 #: Splits a text before each word.  Space and signs that may begin an email or phone number go.
 BEFORE_WORD = rf"(?<![\s._%+-])[\s._%+-]*+{WORD_START}(?=[{SIGNS}])"
+#: A word with a digit, of any length, and the groups that go on after single spaces as in "GB00 ABCD 1234 5".
+CANDIDATE = (
+    rf"{WORD_START}(?=[\p{{L}}\p{{M}}]*+(?:[{JOINTS}][\p{{L}}\p{{M}}]++)*+[{JOINTS}]?\p{{Nd}})[{SIGNS}]++(?:[{JOINTS}][{SIGNS}]++)*+"
+    rf"(?:\x20(?:\p{{Lu}}++\x20)?(?=\p{{Lu}}*+\p{{Nd}})[\p{{Lu}}\p{{Nd}}]++(?![{SIGNS}])(?:[{JOINTS}][{SIGNS}]++)*+)*+"
+)
 
 #: Words before a string that serve as its patterns, and characters searched for them.
 WORDS, REACH = 4, 80
@@ -93,18 +97,40 @@ def _before(text: Column, start: Column) -> Column:
     return F.transform(near, lambda w: F.xxhash64(w))
 
 
-def _of_kind(text: Column, rank: int, kind: str) -> Column:
-    """The valid matches of one kind, as in ``entities``."""
-    sound = F.filter(matches(text, PATTERNS.get(kind, CANDIDATE)), lambda m: _sound(kind, m["value"]))
+def _of_kind(text: Column, searched: Column, rank: int, kind: str) -> Column:
+    """The valid matches of one kind in ``searched``, as in ``entities``; the words before them are those of ``text``."""
+    sound = F.filter(matches(searched, PATTERNS.get(kind, CANDIDATE)), lambda m: _sound(kind, m["value"]))
     return F.transform(sound, lambda m: F.struct(
         m["start"].alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end"),
         F.xxhash64(m["value"]).alias("string"), _before(text, m["start"]).alias("patterns"),
     ))
 
 
-def entities(text: Column) -> Column:
-    """Seeds and candidates of a text: array of (start, rank in ``KINDS``, end, string hash, patterns)."""
-    return F.concat(*(_of_kind(text, rank, kind) for rank, kind in enumerate(KINDS)))
+def _replaced(text: Column, spans: Column, by: Callable[[Column, Column], Column]) -> Column:
+    """``text`` with each span replaced by ``by(end of the spans so far, span)``; spans come sorted."""
+
+    def step(state: Column, s: Column) -> Column:
+        gap = F.substring(text, state["at"] + 1, s["start"] - state["at"])
+        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["out"], gap, by(state["at"], s)).alias("out"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    return F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+
+
+def entities(docs: DataFrame, text: str) -> DataFrame:
+    """``KEY`` and ``entities`` of each text: array of (start, rank in ``KINDS``, end, string hash, patterns).
+
+    Candidates are looked for outside the seeds, so that one next to a seed is found as well.
+    """
+    value = F.col("_text")
+    rows = docs.select(F.col(text).alias("_text"))
+    seeds = F.concat(*(_of_kind(value, value, rank, kind) for rank, kind in enumerate(KINDS[:-1])))
+    rows = rows.withColumn("_seeds", F.array_sort(seeds))
+    blank = lambda at, s: F.repeat(F.lit("\n"), F.greatest(s["end"] - F.greatest(at, s["start"]), F.lit(0)))
+    rows = rows.withColumn("_rest", F.when(F.size("_seeds") > 0, _replaced(value, F.col("_seeds"), blank)).otherwise(value))
+    rows = rows.withColumn("_rest", F.when(F.col("_rest").rlike(r"\p{Nd}"), F.col("_rest")).otherwise(""))  # saves the longer search
+    candidates = _of_kind(value, F.col("_rest"), KINDS.index("id"), "id")
+    return rows.select(*text_key(value), F.concat("_seeds", candidates).alias("entities"))
 
 
 def occurrences(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -146,9 +172,9 @@ def spans(docs: DataFrame, text: str = "text") -> DataFrame:
     """For each distinct text with personal data, its key and its ``spans`` by start and kind.
 
     Spans are (start, rank in ``KINDS``, end) in code points.  Those of the fixed patterns are always
-    there; an identifier that overlaps one of them is left out.
+    there; identifiers don't overlap them.
     """
-    rows = docs.select(*text_key(F.col(text)), entities(F.col(text)).alias("entities")).where(F.size("entities") > 0)
+    rows = entities(docs, text).where(F.size("entities") > 0)
     rows = stored(rows.groupBy(*KEY).agg(F.first("entities").alias("entities"), F.count("*").alias("copies")), "entities")
     found = rows.select(*KEY, "copies", F.explode("entities").alias("entity"))
     ids = found.where(F.col("entity.rank") == KINDS.index("id")).select(*KEY, "entity.*")
@@ -157,8 +183,7 @@ def spans(docs: DataFrame, text: str = "text") -> DataFrame:
     fixed = F.filter("entities", lambda e: e["rank"] < KINDS.index("id"))
     fixed = F.transform(fixed, lambda e: F.struct(e["start"].alias("start"), e["rank"].alias("rank"), e["end"].alias("end")))
     rows = rows.join(new, KEY, "left").withColumn("fixed", fixed)
-    clear = F.filter("new", lambda e: ~F.exists("fixed", lambda b: (b["start"] < e["end"]) & (e["start"] < b["end"])))
-    listed = F.array_sort(F.concat("fixed", F.coalesce(clear, F.array().cast(f"array<{SPAN}>"))))
+    listed = F.array_sort(F.concat("fixed", F.coalesce("new", F.array().cast(f"array<{SPAN}>"))))
     return rows.select(*KEY, listed.alias("spans")).where(F.size("spans") > 0)
 
 
@@ -166,14 +191,7 @@ def mask(docs: DataFrame, text: str = "text") -> DataFrame:
     """The same rows and columns with personal data replaced by its kind, such as ``<email>``."""
     names = F.array(*(F.lit(f"<{k}>") for k in KINDS))
     value = F.col(f"_row.{text}")
-
-    def step(state: Column, s: Column) -> Column:
-        gap = F.substring(value, state["at"] + 1, s["start"] - state["at"])
-        out = F.when(s["start"] < state["at"], state["out"]).otherwise(F.concat(state["out"], gap, F.get(names, s["rank"])))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), out.alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    end = lambda s: F.concat(s["out"], F.substring(value, s["at"] + 1, F.length(value)))
-    masked = F.when(F.col("spans").isNull(), value).otherwise(F.aggregate("spans", start, step, end))
+    named = lambda at, s: F.when(s["start"] < at, "").otherwise(F.get(names, s["rank"]))
+    masked = F.when(F.col("spans").isNull(), value).otherwise(_replaced(value, F.col("spans"), named))
     rows = docs.select(F.struct("*").alias("_row"), *text_key(F.col(text))).join(spans(docs, text), KEY, "left")
     return rows.select(F.col("_row").withField(text, masked).alias("_row")).select("_row.*")
