@@ -42,3 +42,14 @@ def test_ties_and_vectors_without_direction(spark):
     got = neighbours.nearest(df, df.where("vec_id % 50 = 0")).collect()
     assert [(r.query_id, r["rank"], r.vec_id, r.score) for r in sorted(got, key=lambda r: r["rank"])] == [(0, 1, 1, 1.0), (0, 2, 2, 1.0), (0, 3, 8, 0.0)]
     assert neighbours.nearest(df.limit(0), df).collect() == []
+
+
+def test_groups_are_bounded_on_both_sides(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 100)
+    rows = spark.range(1000).selectExpr("id as vec_id", "array(1d) as v", "0 as list")
+    asked, index = neighbours.dealt(rows, rows, 1000)
+    group = ["list", "part", "block"]
+    for side in (asked, index):
+        assert max(r["count"] for r in side.groupBy(group).count().collect()) < 200
+    met = asked.select(*group, "vec_id").join(index.select(*group, index.vec_id.alias("other")), group)
+    assert met.count() == met.select("vec_id", "other").distinct().count() == 1000 * 1000

@@ -25,7 +25,7 @@ SAMPLE = 20_000
 LISTS = 4096
 #: Lists that every query visits at least.
 VISITED = 32
-#: Vectors that one task scans together; longer lists are split.
+#: Vectors, and queries, that one task takes together, about; longer lists and more queries are split.
 BLOCK = 4096
 #: Dimensions read at a time.
 COLUMNS = 16
@@ -86,6 +86,21 @@ def scan(queries: np.ndarray, own: np.ndarray, ids: np.ndarray, vectors: np.ndar
         yield n, left
 
 
+def dealt(asked: DataFrame, index: DataFrame, queries: int) -> tuple[DataFrame, DataFrame]:
+    """Queries and vectors with the ``part`` of the list and the ``block`` of queries that meet in one group.
+
+    Every query meets every vector of its lists once, and neither side of a group grows with the tables.
+    """
+    parts = index.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    blocks = max(1, math.ceil(queries / BLOCK))
+    index = index.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int"))
+    index = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    asked = asked.join(parts, "list").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
+    columns = ["vec_id", "v", "list", "part", "block"]
+    return asked.select(columns), index.select(columns)
+
+
 def nearest(
     vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_id", vector: str = "embedding", probe: float = 0.7
 ) -> DataFrame:
@@ -124,10 +139,8 @@ def nearest(
 
     form = "vec_id long, v array<double>, lists array<int>"
     index = stored(rows.mapInPandas(assigned(1), form).select("vec_id", "v", F.col("lists")[0].alias("list")), "lists")
-    parts = index.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
-    index = index.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int"))
-    asked = wanted.mapInPandas(assigned(visited), form).withColumn("list", F.explode("lists")).join(parts, "list")
-    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    asked = wanted.mapInPandas(assigned(visited), form).withColumn("list", F.explode("lists"))
+    asked, index = dealt(asked, index, wanted.count())
 
     def best(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -141,8 +154,7 @@ def nearest(
                     found.append((own[n], ids[rows[i]], scores[i]))
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
-    grouped = asked.select("vec_id", "v", "list", "part").groupBy("list", "part")
-    pairs = grouped.cogroup(index.select("vec_id", "v", "list", "part").groupBy("list", "part"))
+    pairs = asked.groupBy("list", "part", "block").cogroup(index.groupBy("list", "part", "block"))
     found = pairs.applyInPandas(best, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
