@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.llm import bpe, language, neighbours, packing, pii, quality, repeats, sharding, simhash, urls
+from tickvault.llm import bpe, language, lexical, neighbours, packing, pii, products, quality, repeats, resampling, sharding, simhash, urls
 from tickvault.llm.common import KEY, ranked, read, stored, text_key
 from tickvault.sources.tables import new_workspace
 
@@ -122,3 +122,19 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     vectors = read(spark, data_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that fit each benchmark item best by their words."""
+    return lexical.search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth vector."""
+    vectors = read(spark, data_dir, "embeddings")
+    return products.largest(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's resemblance to the benchmark's texts, and a weighted draw of a tenth of the longer ones."""
+    return resampling.resample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), percent=10, seed=2024)
