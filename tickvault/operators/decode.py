@@ -9,12 +9,17 @@ null instead of failing the job or dropping the row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.functions import payloads
 from tickvault.sources.schemas import BOOK_LEVELS, TICKER_QUOTES, columns
 
+#: Holds what the columns of a landed row can't, as a map from key to JSON text.
+RESCUED = "_rescued_data"
+
 
 def distinct_captures(responses: DataFrame) -> DataFrame:
     """One row per capture id (re-deliveries are exact copies)."""
@@ -137,20 +142,21 @@ def rescue_book(responses: DataFrame, depth: int = payloads.BOOK_DEPTH) -> DataF
     ))
 
 
+def _misfit(found: Column, key: str) -> Column:
+    """Whether a known ticker field is there with a value that doesn't convert."""
+    text = payloads.text_field(found, key)
+    if key == "trade_id":
+        return _uncastable(text, text.try_cast("bigint"))
+    return _uncastable(text, payloads.to_instant(text) if key == "time" else payloads.to_amount(text))
+
+
 def rescue_ticker(responses: DataFrame) -> DataFrame:
     """Per successful ticker capture: malformed body, unknown keys with their JSON
     text, and the sorted names of known fields present with a value that does not
     convert (amounts to ``decimal(20,8)``, ``trade_id`` to an integer, ``time``
     to an instant)."""
     found, ok = F.col("fields"), F.col("fields").isNotNull()
-
-    def bad(key: str) -> Column:
-        text = payloads.text_field(found, key)
-        if key in payloads.TICKER_AMOUNTS:
-            return _uncastable(text, payloads.to_amount(text))
-        return _uncastable(text, text.try_cast("bigint") if key == "trade_id" else payloads.to_instant(text))
-
-    flags = F.array(*[F.when(bad(k), F.lit(k)) for k in sorted(payloads.TICKER_KEYS)])
+    flags = F.array(*[F.when(_misfit(found, k), F.lit(k)) for k in sorted(payloads.TICKER_KEYS)])
     return distinct_captures(successful_captures(responses).select(
         "capture_id",
         "symbol",
@@ -158,3 +164,44 @@ def rescue_ticker(responses: DataFrame) -> DataFrame:
         payloads.unknown_keys(found, payloads.TICKER_KEYS).alias("unknown_keys"),
         F.when(ok, F.filter(flags, lambda x: x.isNotNull())).alias("bad_fields"),
     ))
+
+
+def ticker_with_rescue(responses: DataFrame, added: Sequence[str] = ()) -> DataFrame:
+    """Distinct successful captures in full: the ticker columns, an amount for each key
+    in ``added``, and under ``_rescued_data`` the JSON text of every value that none of
+    them holds (null if there is none).  ``payload`` is kept only for a body that isn't
+    a JSON object, which has no values at all."""
+    found = F.col("fields")
+    known = (*payloads.TICKER_KEYS, *added)
+    amount = lambda key: payloads.to_amount(payloads.text_field(found, key)).alias(key)
+    misfits = F.array(*[F.when(_misfit(found, k), F.lit(k)) for k in known])
+    rest = F.map_filter(found, lambda k, v: ~k.isin(*known) | F.coalesce(F.array_contains(F.array_compact(misfits), k), F.lit(False)))
+    typed = {
+        **{k: amount(k) for k in payloads.TICKER_AMOUNTS},
+        "trade_id": F.when(~_misfit(found, "trade_id"), payloads.text_field(found, "trade_id")).alias("trade_id"),
+        "time": payloads.to_instant(payloads.text_field(found, "time")).alias("time"),
+        "transaction_date": F.to_date("fetched_at").alias("transaction_date"),
+        "symbol": F.col("symbol"),
+    }
+    parsed = successful_responses(responses).withColumn("fields", payloads.fields(F.col("payload"))).select(
+        "capture_id", "status_code", "fetched_at",
+        found.isNull().alias("malformed"),
+        F.when(found.isNull(), F.col("payload")).alias("payload"),
+        *[typed[c] for c in columns(TICKER_QUOTES)],
+        *[amount(k) for k in added],
+        F.when(F.size(rest) > 0, F.transform_values(rest, lambda k, v: F.to_json(v))).alias(RESCUED),
+    )
+    return distinct_captures(parsed)
+
+
+def promoted(rows: DataFrame, added: Sequence[str]) -> DataFrame:
+    """Rows landed before a key had its column, as if it had had one: the rescued
+    value moves into the column where it converts."""
+    for key in added:
+        text = F.try_variant_get(F.try_parse_json(F.col(RESCUED)[key]), "$", "string")
+        value = payloads.to_amount(text)
+        # A JSON null is a missing value, so it needs no rescue either.
+        settled = text.isNull() | value.isNotNull()
+        rest = F.map_filter(RESCUED, lambda k, v: (k != key) | ~settled)
+        rows = rows.withColumn(key, F.coalesce(key, value)).withColumn(RESCUED, F.when(F.size(rest) > 0, rest))
+    return rows
