@@ -91,18 +91,32 @@ def test_ingest_stream_decodes_each_capture_once(spark, sf_dir, work):
     _same(tables.read_table(spark, f"{work}/landing", schemas.BOOK_LEVELS), decode.decode_book(source))
 
 
-def test_versioned_sink_retry_is_idempotent(spark, work):
-    rows = [(dt.date(2024, 1, 1), "BTC-USD", Decimal("1.0000000000000"))]
-    batch = spark.createDataFrame(rows, "transaction_date date, symbol string, total decimal(38,13)")
-    sink = sinks.VersionedSink(f"{work}/t", ["symbol"])
-    sink(batch, 0)
-    sink(batch, 0)
-    later = spark.createDataFrame([(dt.date(2024, 1, 1), "BTC-USD", Decimal("2.0000000000000"))], batch.schema)
-    sink(later, 1)
-    latest = sinks.read_latest(spark, f"{work}/t", batch.schema, ["transaction_date", "symbol"]).collect()
-    assert [(r.symbol, r.total) for r in latest] == [("BTC-USD", Decimal("2.0000000000000"))]
-    stored = spark.read.parquet(f"{work}/t").count()
-    assert stored == 2
+def test_trade_tape_keeps_one_row_per_trade(spark, work):
+    """However many batches see a trade, the table holds two slots for its range of ids."""
+    quote = lambda trade, price: ("BTC-USD", None, None, None, trade, Decimal(price), Decimal("1"), None, None, dt.date(2024, 1, 1))
+    for n in range(5):
+        rows = [quote("7", "10"), quote("x", "11"), quote(str(5_000_000 + n), "12")]
+        spark.createDataFrame(rows, schemas.TICKER_QUOTES).coalesce(1).write.mode("append").parquet(f"{work}/incoming")
+        jobs.trade_tape(spark, f"{work}/incoming", f"{work}/tape", f"{work}/ck", 1)
+    tape = {r.trade_id: r.polls for r in jobs.read_trade_tape(spark, f"{work}/tape").collect()}
+    assert tape == {"7": 5, "x": 5, **{str(5_000_000 + n): 1 for n in range(5)}}
+    assert len(glob.glob(f"{work}/tape/*/*/")) <= 6
+
+
+def test_a_hot_day_is_written_by_several_tasks(spark, work):
+    rows = spark.range(40_000).selectExpr("'BTC-USD' symbol", "date'2024-01-01' transaction_date", "sha2(string(id), 512) text")
+    rows.write.parquet(f"{work}/incoming")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "512k")
+    try:
+        for stateful in (False, True):
+            stream = sinks.read_stream(spark, f"{work}/incoming", rows.schema)
+            out = f"{work}/out-{stateful}"
+            stream = stream.dropDuplicates(["text"]) if stateful else stream
+            sinks.run_until_caught_up(sinks.append_files(stream, out, f"{out}-ck", ["transaction_date", "symbol"], stateful))
+            assert len(glob.glob(f"{out}/*/*/*.parquet")) > 1
+            assert spark.read.parquet(out).count() == 40_000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
 
 
 def test_late_row_updates_its_old_window(spark, work):
@@ -133,21 +147,6 @@ def test_payload_keys_are_the_decoder_keys():
     assert set(payloads.BOOK_KEYS) == {"bids", "asks", "time"}
 
 
-def test_compacted_versions_read_the_same(spark, work):
-    schema = "transaction_date date, symbol string, total decimal(38,13)"
-    sink = sinks.VersionedSink(f"{work}/t", ["symbol"])
-    for batch_id, total in enumerate(["1", "2", "3"]):
-        rows = [(dt.date(2024, 1, 1), "BTC-USD", Decimal(total)),
-                (dt.date(2024, 1, batch_id + 1), "ETH-USD", Decimal(total))]
-        sink(spark.createDataFrame(rows, schema), batch_id)
-    struct = spark.createDataFrame([], schema).schema
-    sinks.compact_versions(spark, f"{work}/t", struct, ["transaction_date", "symbol"], ["symbol"], f"{work}/c")
-    before = sinks.read_latest(spark, f"{work}/t", struct, ["transaction_date", "symbol"])
-    after = sinks.read_latest(spark, f"{work}/c", struct, ["transaction_date", "symbol"])
-    _same(after, before)
-    assert spark.read.parquet(f"{work}/c").count() == before.count() == 4
-
-
 def test_current_table_stays_small_and_survives_a_retry(spark, work):
     schema = spark.createDataFrame([], "at timestamp, symbol string, total int").schema
     table = CurrentTable(f"{work}/t", schema, ["at", "symbol"], day="at")

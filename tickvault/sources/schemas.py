@@ -60,6 +60,17 @@ RESPONSES = _schema(
     ("fetched_at", TimestampType()),
 )
 
+_SIDE = ArrayType(_schema(("price", _AMOUNT), ("size", _AMOUNT), ("total_orders", IntegerType())))
+
+BOOK_POLLS = _schema(
+    ("poll_id", LongType()),
+    ("symbol", StringType()),
+    ("fetched_at", TimestampType()),
+    ("book_time", TimestampType()),
+    ("bids", _SIDE),
+    ("asks", _SIDE),
+)
+
 SILVER_ORDERBOOK = StructType(BOOK_LEVELS.fields + [StructField("notional_value", _NOTIONAL, True)])
 
 QUARANTINE = StructType(BOOK_LEVELS.fields + [StructField("failed_rules", ArrayType(StringType()), True)])

@@ -60,6 +60,11 @@ def ticker_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, "ticker_responses"), schemas.RESPONSES)
 
 
+def book_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frequent polls of the order book of a data folder, whole books as arrays."""
+    return read_table(spark, table_path(data_dir, "book_polls"), schemas.BOOK_POLLS)
+
+
 def with_file_order(df: DataFrame) -> DataFrame:
     """Add ``_file`` and ``_row`` so rows can be taken in landing (file) order."""
     return df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))

@@ -22,6 +22,8 @@ from tickvault.streaming import sinks
 from tickvault.streaming.current import CurrentTable, read_current
 
 LANDING_PARTITIONS = ["transaction_date", "symbol"]
+#: Trade ids that lie in one part of the stored tape.
+TRADES_PER_PART = 1_000_000
 
 
 def stream_book(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -52,7 +54,7 @@ def stream_window_metrics(silver_stream: DataFrame, table: str, checkpoint: str,
     else:
         bounded = silver_stream.withWatermark("book_time", f"{int(watermark.total_seconds())} seconds")
         gold = metrics.window_metrics(bounded)
-        sinks.run_until_caught_up(sinks.append_files(gold, table, checkpoint, ["symbol"]))
+        sinks.run_until_caught_up(sinks.append_files(gold, table, checkpoint, ["symbol"], stateful=True))
 
 
 def bronze(spark: SparkSession, source: str, table: str, checkpoint: str, schema,
@@ -198,12 +200,15 @@ def trade_tape(spark: SparkSession, source: str, table: str, checkpoint: str,
     tape = ticker_ops.finish_tape(
         stream.where(F.col("trade_id").isNotNull()).groupBy("symbol", "trade_id").agg(*ticker_ops.tape_aggregates())
     )
-    sinks.run_until_caught_up(sinks.foreach_batch(tape, sinks.VersionedSink(table, ["symbol"]), checkpoint))
+    # Trade ids ascend, so a batch touches few ranges of them and rewrites no others.
+    part = F.floor(F.col("trade_id").try_cast("decimal(38,0)") / TRADES_PER_PART)
+    current = CurrentTable(table, schemas.TRADE_TAPE, ["symbol", "trade_id"], part=part)
+    sinks.run_until_caught_up(sinks.foreach_batch(tape, current, checkpoint))
 
 
 def read_trade_tape(spark: SparkSession, table: str) -> DataFrame:
-    """The newest version of each trade written by ``trade_tape``."""
-    return sinks.read_latest(spark, table, schemas.TRADE_TAPE, ["symbol", "trade_id"])
+    """The current row of each trade written by ``trade_tape``."""
+    return read_current(spark, table, schemas.TRADE_TAPE)
 
 
 # ---------------------------------------------------------------- captures
@@ -215,7 +220,7 @@ def ingest_book(spark: SparkSession, source: str, landing: str, checkpoint: str,
     are de-duplicated in state across batches and restarts."""
     sinks.prefer_rocksdb_state(spark)
     stream = sinks.read_stream(spark, source, schemas.RESPONSES, max_files_per_trigger)
-    sinks.run_until_caught_up(sinks.append_files(decode.decode_book(stream), landing, checkpoint, LANDING_PARTITIONS))
+    sinks.run_until_caught_up(sinks.append_files(decode.decode_book(stream), landing, checkpoint, LANDING_PARTITIONS, stateful=True))
 
 
 def ingest_ticker(spark: SparkSession, source: str, landing: str, checkpoint: str,
@@ -224,5 +229,5 @@ def ingest_ticker(spark: SparkSession, source: str, landing: str, checkpoint: st
     sinks.prefer_rocksdb_state(spark)
     stream = sinks.read_stream(spark, source, schemas.RESPONSES, max_files_per_trigger)
     sinks.run_until_caught_up(
-        sinks.append_files(decode.decode_ticker(stream), landing, checkpoint, LANDING_PARTITIONS)
+        sinks.append_files(decode.decode_ticker(stream), landing, checkpoint, LANDING_PARTITIONS, stateful=True)
     )

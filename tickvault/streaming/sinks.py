@@ -4,10 +4,8 @@
   (which files were taken) lives in the query's checkpoint.
 * ``append_files`` -- the Parquet file sink for stateless streams.  Its commit
   log makes output exactly-once across restarts and retries.
-* ``VersionedSink`` -- for aggregates in update mode, which the file sink
-  cannot take.  Each micro-batch writes its updated rows into its own
-  ``batch_id=N`` partition with dynamic partition overwrite, so a retried batch
-  replaces exactly what it wrote before; readers keep the highest batch per key.
+* ``foreach_batch`` -- for aggregates in update mode, which the file sink cannot
+  take; ``streaming.current`` has tables for them.
 """
 
 from __future__ import annotations
@@ -17,11 +15,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tickvault.sources import tables
 
-BATCH_COLUMN = "batch_id"
+#: Tasks that share a table partition where Spark can't rebalance.
+SPREAD = 4
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -33,12 +32,16 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_pe
     return reader.parquet(path)
 
 
-def append_files(df: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str] = ()) -> DataStreamWriter:
+def append_files(df: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str] = (),
+                 stateful: bool = False) -> DataStreamWriter:
     """Exactly-once Parquet append sink.  With table partitions, each micro-batch
-    is first clustered by them, so a batch writes one file per partition it
-    touches rather than one per task and partition."""
-    if partition_by:
-        df = df.repartition(*partition_by)
+    is first rebalanced by them: it writes few files per partition it touches, and
+    several tasks share a partition that is large, such as a hot product's day.
+    Spark rebalances no ``stateful`` stream; there each partition has ``SPREAD`` tasks."""
+    if partition_by and stateful:
+        df = df.repartition(*partition_by, F.pmod(F.xxhash64(*df.columns), F.lit(SPREAD)))
+    elif partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = (
         df.writeStream.format("parquet")
         .outputMode("append")
@@ -74,52 +77,6 @@ def run_until_caught_up(writer: DataStreamWriter) -> StreamingQuery:
     return query
 
 
-class VersionedSink:
-    """``foreachBatch`` target that stores each micro-batch's rows as a version.
-
-    The table is partitioned by ``partition_by`` and then by ``batch_id``; a
-    batch overwrites only its own partitions, so re-running a batch id after a
-    failure leaves the same files as a single run.
-    """
-
-    def __init__(self, path: str, partition_by: Sequence[str] = ()):
-        self.path = path
-        self.partition_by = list(partition_by)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        out = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-        tables.write_table(
-            out, self.path, [*self.partition_by, BATCH_COLUMN], mode="overwrite", dynamic_overwrite=True
-        )
-
-
-def with_batch_column(schema: StructType) -> StructType:
-    """``schema`` plus the ``batch_id`` column of versioned tables."""
-    return StructType(schema.fields + [StructField(BATCH_COLUMN, LongType(), True)])
-
-
-def read_latest(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
-    """The newest version of each key in a ``VersionedSink`` table."""
-    versions = spark.read.schema(with_batch_column(schema)).parquet(path)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
-    return latest.select(*[F.col(k) for k in keys], *[F.col(f"_v.{v}").alias(v) for v in values]).select(
-        *[f.name for f in schema.fields]
-    )
-
-
-def compact_versions(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str],
-                     partition_by: Sequence[str], out_path: str) -> None:
-    """Write the newest version of every key of a ``VersionedSink`` table to
-    ``out_path`` as one version (the highest batch id seen), so readers scan one
-    row per key again.  The stream keeps writing to ``path``; a reader can take
-    ``out_path`` plus the batches above its version."""
-    versions = spark.read.schema(with_batch_column(schema)).parquet(path)
-    top = versions.agg(F.max(BATCH_COLUMN)).first()[0]
-    latest = read_latest(spark, path, schema, keys).withColumn(BATCH_COLUMN, F.lit(top).cast("bigint"))
-    tables.write_table(latest, out_path, [*partition_by, BATCH_COLUMN], mode="overwrite")
-
-
 def foreach_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
                   output_mode: str = "update") -> DataStreamWriter:
     """A ``foreachBatch`` writer with its checkpoint and output mode."""
