@@ -49,6 +49,22 @@ def test_pieces_lie_in_sequences(spark):
     assert packing.pack(df.limit(0), PATH).collect() == []
 
 
+def test_words_with_signs_have_the_tokenizers_ids():
+    """Made-up words whose signs might join what stands before them."""
+    plain = Tokenizer.from_file(PATH)
+    plain.encode_special_tokens = True
+    stems = ["", "It's", "don'", "x1", "CAFÉ", "e\u0301", "É", "…", "a…", "ß", "</w>", "12", "Ⅷ", "a_b", "<|endoftext|"]
+    for word in (stem + signs for stem in stems for signs in ["", ".", "...", "'", "'.", ".'s", "_", "$%,", "—.", ">", "!)", "\u0301."]):
+        ids = [*plain.encode(word, add_special_tokens=False).ids, 1]
+        assert packing.encode(word, PATH) == b"".join(i.to_bytes(4, "little") for i in ids), word
+
+
+def test_many_empty_documents_share_few_places(spark):
+    df = spark.createDataFrame([(i, "") for i in range(1000)] + [(1000, "word " * 40)], "doc_id long, text string")
+    assert check(packing.pack(df, PATH, size=64).collect(), 64) > 0.95
+    assert len(packing.places(packing.plan({1: 10**9, 41: 5}))) < 10
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_patterns_use_every_piece(seed):
     rng = random.Random(seed)

@@ -9,10 +9,12 @@ then find their place by joining the patterns on their length and their rank amo
 from __future__ import annotations
 
 import heapq
+import string
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -29,21 +31,34 @@ REMEMBERED = 600_000
 #: Pieces numbered together when they are ranked by length.
 BUCKET_ROWS = 50_000
 
+#: ASCII signs that may follow a word, without the apostrophe.
+SIGNS = string.punctuation.replace("'", "").encode()
+
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
-PLACES = "length long, first long, after long, sequence long, offset long"
+PLACES = "length long, first long, after long, many long, sequence long, offset long"
 
 
 @cache
 def words_of(path: str) -> Known:
-    """Little-endian ids of each word by a tokenizer that drops white space."""
+    """Little-endian ids of each word by a tokenizer that drops white space and case.
+
+    The tokenizer never joins a letter or digit to a sign other than an apostrophe, so a word with signs
+    behind it takes the ids of both."""
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
 
     def ids(word: bytes) -> bytes:
+        small = word.lower()
+        stem = small.rstrip(SIGNS)
+        if 0 < len(stem) < len(small) and stem[-1:].isalnum():
+            return known[stem] + known[small[len(stem) :]]
+        if small != word:
+            return known[small]
         found = tokenizer.encode(word.decode(), add_special_tokens=False).ids
         return b"".join(i.to_bytes(4, "little") for i in found)
 
-    return Known(ids)
+    known = Known(ids)
+    return known
 
 
 def encode(text: str, path: str) -> bytes:
@@ -106,16 +121,18 @@ def plan(histogram: dict[int, int], size: int = SEQUENCE) -> list[tuple[tuple[in
     return [x for group in packs.values() for x in group]
 
 
-def places(patterns: list[tuple[tuple[int, ...], int]]) -> list[tuple[int, int, int, int, int]]:
-    """For ranges of ranks among pieces of one length: their first sequence and their offset in it."""
+def places(patterns: list[tuple[tuple[int, ...], int]]) -> list[tuple[int, int, int, int, int, int]]:
+    """For ranges of ranks among pieces of one length: how many lie side by side in a sequence, the
+    first of their sequences and their offset in it."""
     rank: dict[int, int] = defaultdict(int)
     out, sequence = [], 0
     for pattern, count in patterns:
         offset = 0
-        for length in pattern:
-            out.append((length, rank[length], rank[length] + count, sequence, offset))
-            rank[length] += count
-            offset += length
+        for length, same in groupby(pattern):
+            many = len(list(same))
+            out.append((length, rank[length], rank[length] + count * many, many, sequence, offset))
+            rank[length] += count * many
+            offset += length * many
         sequence += count
     return out
 
@@ -133,7 +150,8 @@ def pack(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str = "text",
     spread = cut.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "start"), F.lit(buckets)))
     order = [F.col("doc_id"), F.col("start"), F.col("ids_crc32")]
     rows = ranked(spread, "length", "bucket", order, "rank").join(F.broadcast(found), "length")
+    nth = F.col("rank") - F.col("first")
     return rows.where("rank >= first and rank < after").select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens",
-        (F.col("sequence") + F.col("rank") - F.col("first")).alias("sequence_id"), "offset",
+        (F.col("sequence") + F.floor(nth / F.col("many"))).alias("sequence_id"), (F.col("offset") + nth % F.col("many") * F.col("length")).alias("offset"),
     )
