@@ -5,6 +5,7 @@ All names, numbers and keys are made up for these tests.
 
 import random
 import re
+import time
 
 from tickvault.llm import pii
 from tickvault.llm.common import KEY, text_key
@@ -80,3 +81,26 @@ def test_identifiers_of_any_form(spark):
     masked = [r.text for r in pii.mask(spark.createDataFrame(rows, "text string")).collect()]
     assert masked.count("please write to <id> about it") == len(made_up)
     assert "please write to <id> <card> about it" in masked and "it took 12 of 2019 days" in masked
+
+
+def test_keys_teach_their_context(spark):
+    rng = random.Random(4)
+    rows = [(f'we set token = "{rng.getrandbits(160):040x}" there',) for _ in range(12)]
+    rows += [('an old token = "9f8e-7d6c5b4a" is gone',), ("see commit 9f8e7d6c5b4a39f8e7d6c5b4a39f8e7d6c5b4a3f for it",)]
+    masked = [r.text for r in pii.mask(spark.createDataFrame(rows, "text string")).collect()]
+    assert masked.count('we set token = "<key>" there') == 12
+    assert 'an old token = "<id>" is gone' in masked and rows[-1][0] in masked
+
+
+def test_long_texts_take_time_in_proportion(spark):
+    def seconds(n):
+        numbers = [f"{i * 7919 % 1000003}.5, n{i}" if i % 50 else f"u{i}@mail.example 10.0.{i % 250}.7" for i in range(n)]
+        df = spark.createDataFrame([(" ".join(numbers),)], "text string")
+        began = time.monotonic()
+        masked = pii.mask(df).head().text
+        assert masked.count("<email>") == masked.count("<ip>") == n // 50 and "@" not in masked
+        return time.monotonic() - began
+
+    seconds(1000)
+    short, long = seconds(10_000), seconds(40_000)
+    assert long < 8 * short, (short, long)

@@ -1,7 +1,7 @@
 """Personal data in texts: fixed patterns, and identifiers found by the company they keep.
 
-Emails, IP addresses, card and phone numbers are found by pattern.  They are the seeds: the words
-before them become lexical patterns.  A pattern is trusted by how often a seed follows it among all
+Emails, IP addresses, card and phone numbers are found by pattern, and so are keys: long mixed strings
+that something is set to.  They are the seeds: the words before them become lexical patterns.  A pattern is trusted by how often a seed follows it among all
 the places where it stands before any word, so common words earn no trust.  Trusted patterns vouch
 for the strings that follow them, and after a few rounds these vouch for further patterns.  Strings
 in a credible place, or credible over all their places, are reported as ``id``.  The graph holds
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickvault.llm.common import KEY, let, stored, text_key
 
 #: Kinds in the order in which spans with the same start are listed.
-KINDS = ("email", "ip", "card", "phone", "id")
+KINDS = ("email", "ip", "card", "phone", "key", "id")
 
 # The lookbehinds and possessive quantifiers change no match; they keep the search linear in long runs.
 PATTERNS = {
@@ -26,6 +26,7 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    "key": r"(?<=[=:]\x20{0,2}[\"']?)(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{32,}+",
 }
 #: What words are made of, and what may stand singly inside them.
 SIGNS, JOINTS = r"\p{L}\p{M}\p{Nd}", "-./:_"
@@ -47,23 +48,45 @@ SUPPORT, DOUBT = 3, 1.0
 CONFIDENT = 0.8
 
 SPAN = "struct<start: int, rank: int, end: int>"
+#: Lengths added up one by one, and characters replaced at once.  Work on more would grow with its square.
+BLOCK, CHUNK = 256, 4096
+
+
+def chunks(text: Column, size: int) -> Column:
+    """A text cut into strings of ``size`` code points."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{size}}}"), F.lit(0))
+
+
+def _scan(lengths: Column) -> Column:
+    """Running sums of a short array."""
+    none = F.array().cast("array<int>")
+    return F.aggregate(lengths, none, lambda sums, n: F.concat(sums, F.array(F.coalesce(F.try_element_at(sums, F.lit(-1)), F.lit(0)) + n)))
+
+
+def running_sums(lengths: Column) -> Column:
+    """Running sums of an array that isn't empty, block by block."""
+
+    def joined(blocks: Column) -> Column:
+        sums = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda total, n: total + n))
+        starts = let(sums, lambda each: F.zip_with(_scan(each), each, lambda end, n: end - n))
+        return F.flatten(F.zip_with(blocks, starts, lambda b, start: F.transform(_scan(b), lambda end: start + end)))
+
+    cut = lambda all_: F.transform(F.sequence(F.lit(1), F.size(all_), F.lit(BLOCK)), lambda i: F.slice(all_, i, BLOCK))
+    return let(lengths, lambda all_: let(cut(all_), joined))
 
 
 def matches(text: Column, pattern: str) -> Column:
     """Leftmost matches that don't overlap, as (start, end, value) in code points."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.slice(F.split(text, pattern, -1), 1, F.size(found))
-    start = F.from_json(F.lit('{"at": 0, "found": []}'), "at int, found array<struct<start: int, end: int, value: string>>")
 
-    def step(state: Column, x: Column) -> Column:
-        begin = state["at"] + F.length(x["gap"])
-        end = begin + F.length(x["value"])
-        match = F.struct(begin.alias("start"), end.alias("end"), x["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(match)).alias("found"))
+    def placed(values: Column) -> Column:
+        between = F.slice(F.split(text, pattern, -1), 1, F.size(values))
+        ends = running_sums(F.zip_with(between, values, lambda gap, value: F.length(gap) + F.length(value)))
+        return F.zip_with(ends, values, lambda end, value: F.struct(
+            (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")))
 
-    pairs = F.zip_with(between, found, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
     none = F.array().cast("array<struct<start: int, end: int, value: string>>")
-    return F.when(text.rlike(pattern), F.aggregate(pairs, start, step, lambda s: s["found"])).otherwise(none)
+    return F.when(text.rlike(pattern), let(found, placed)).otherwise(none)
 
 
 def _luhn(digits: Column) -> Column:
@@ -88,33 +111,44 @@ def _sound(kind: str, value: Column) -> Column:
     return F.length(digits).between(10, 15) if kind == "phone" else F.lit(True)
 
 
-def _before(text: Column, start: Column) -> Column:
-    """Hashes of the last ``WORDS`` words before the one at a place, the nearest first."""
-    left = F.substring(text, F.greatest(start - REACH, F.lit(0)) + 1, F.least(start, F.lit(REACH)))
-    words = F.reverse(F.split(F.lower(F.concat(left, F.lit("x"))), BEFORE_WORD, -1))  # "x" stands for the word itself
+def _before(near: Column, start: Column) -> Column:
+    """Hashes of the last ``WORDS`` words before the one at a place, the nearest first; ``near`` is the text in chunks of ``REACH``."""
+    chunk = F.floor(start / REACH).cast("int")
+    left = F.concat(F.coalesce(F.get(near, chunk - 1), F.lit("")), F.substring(F.coalesce(F.get(near, chunk), F.lit("")), F.lit(1), start % REACH))
+    words = F.reverse(F.split(F.lower(F.concat(F.substring(left, -REACH, REACH), F.lit("x"))), BEFORE_WORD, -1))  # "x" stands for the word itself
     cut = F.when(start > REACH, 1).otherwise(0)  # the farthest word may lack its beginning
-    near = let(words, lambda w: F.slice(w, 2, F.greatest(F.least(F.size(w) - 1 - cut, F.lit(WORDS)), F.lit(0))))
-    return F.transform(near, lambda w: F.xxhash64(w))
+    last = let(words, lambda w: F.slice(w, 2, F.greatest(F.least(F.size(w) - 1 - cut, F.lit(WORDS)), F.lit(0))))
+    return F.transform(last, lambda w: F.xxhash64(w))
 
 
-def _of_kind(text: Column, searched: Column, rank: int, kind: str) -> Column:
-    """The valid matches of one kind in ``searched``, as in ``entities``; the words before them are those of ``text``."""
+def _of_kind(near: Column, searched: Column, rank: int, kind: str) -> Column:
+    """The valid matches of one kind in ``searched``, as in ``entities``; the words before them are those of ``near``."""
     sound = F.filter(matches(searched, PATTERNS.get(kind, CANDIDATE)), lambda m: _sound(kind, m["value"]))
     return F.transform(sound, lambda m: F.struct(
         m["start"].alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end"),
-        F.xxhash64(m["value"]).alias("string"), _before(text, m["start"]).alias("patterns"),
+        F.xxhash64(m["value"]).alias("string"), _before(near, m["start"]).alias("patterns"),
     ))
 
 
 def _replaced(text: Column, spans: Column, by: Callable[[Column, Column], Column]) -> Column:
-    """``text`` with each span replaced by ``by(end of the spans so far, span)``; spans come sorted."""
+    """``text`` with each span replaced by ``by(end of the spans so far, span)``; spans come sorted.
+
+    A span that goes on into the next chunk is shown there as beginning before its start."""
+
+    def one(chunk: Column, number: Column) -> Column:
+        begin, end = number * CHUNK, (number + 1) * CHUNK
+        inside = F.filter(spans, lambda s: (s["start"] < end) & (s["end"] > begin))
+
+        def step(state: Column, s: Column) -> Column:
+            gap = F.substring(chunk, state["at"] - begin + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
+            return F.struct(
+                F.greatest(state["at"], F.least(s["end"], end)).alias("at"),
+                F.concat(state["out"], gap, by(state["at"], s.withField("end", F.least(s["end"], end)))).alias("out"))
 
-    def step(state: Column, s: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["out"], gap, by(state["at"], s)).alias("out"))
+        start = F.struct(begin.alias("at"), F.lit("").alias("out"))
+        return F.aggregate(inside, start, step, lambda s: F.concat(s["out"], F.substring(chunk, s["at"] - begin + 1, F.lit(CHUNK))))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    return F.array_join(F.transform(chunks(text, CHUNK), one), "")
 
 
 def entities(docs: DataFrame, text: str) -> DataFrame:
@@ -122,14 +156,15 @@ def entities(docs: DataFrame, text: str) -> DataFrame:
 
     Candidates are looked for outside the seeds, so that one next to a seed is found as well.
     """
-    value = F.col("_text")
-    rows = docs.select(F.col(text).alias("_text"))
-    seeds = F.concat(*(_of_kind(value, value, rank, kind) for rank, kind in enumerate(KINDS[:-1])))
+    value, near = F.col("_text"), F.col("_near")
+    rows = docs.select(F.col(text).alias("_text")).where(value.rlike(r"[@\p{Nd}]"))  # other texts hold nothing to find
+    rows = rows.withColumn("_near", chunks(value, REACH))
+    seeds = F.concat(*(_of_kind(near, value, rank, kind) for rank, kind in enumerate(KINDS[:-1])))
     rows = rows.withColumn("_seeds", F.array_sort(seeds))
     blank = lambda at, s: F.repeat(F.lit("\n"), F.greatest(s["end"] - F.greatest(at, s["start"]), F.lit(0)))
     rows = rows.withColumn("_rest", F.when(F.size("_seeds") > 0, _replaced(value, F.col("_seeds"), blank)).otherwise(value))
     rows = rows.withColumn("_rest", F.when(F.col("_rest").rlike(r"\p{Nd}"), F.col("_rest")).otherwise(""))  # saves the longer search
-    candidates = _of_kind(value, F.col("_rest"), KINDS.index("id"), "id")
+    candidates = _of_kind(near, F.col("_rest"), KINDS.index("id"), "id")
     return rows.select(*text_key(value), F.concat("_seeds", candidates).alias("entities"))
 
 
@@ -174,8 +209,9 @@ def spans(docs: DataFrame, text: str = "text") -> DataFrame:
     Spans are (start, rank in ``KINDS``, end) in code points.  Those of the fixed patterns are always
     there; identifiers don't overlap them.
     """
-    rows = entities(docs, text).where(F.size("entities") > 0)
-    rows = stored(rows.groupBy(*KEY).agg(F.first("entities").alias("entities"), F.count("*").alias("copies")), "entities")
+    # Filtered only once they are grouped: pushed below, the filter would search every text again.
+    rows = entities(docs, text).groupBy(*KEY).agg(F.first("entities").alias("entities"), F.count("*").alias("copies"))
+    rows = stored(rows.where(F.size("entities") > 0), "entities")
     found = rows.select(*KEY, "copies", F.explode("entities").alias("entity"))
     ids = found.where(F.col("entity.rank") == KINDS.index("id")).select(*KEY, "entity.*")
     new = ids.join(credible(found, occurrences(docs, text)), ["string", "patterns"])

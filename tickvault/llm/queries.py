@@ -91,8 +91,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [
         (F.size(ranks) - F.size(F.array_remove(ranks, rank))).cast("long").alias(f"n_{kind}") for rank, kind in enumerate(pii.KINDS)
     ]
-    base = F.sha2(listed(F.filter(spans, lambda s: s["rank"] < pii.KINDS.index("id"))), 256)
-    return found.select("doc_id", *counts[:4], base.alias("base_sha256"), listed(spans).alias("spans"), counts[4])
+    base = F.sha2(listed(F.filter(spans, lambda s: s["rank"] < pii.KINDS.index("key"))), 256)
+    return found.select("doc_id", *counts[:4], base.alias("base_sha256"), listed(spans).alias("spans"), *counts[4:])
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
