@@ -27,7 +27,7 @@ SEQUENCE = 2048
 #: The id that ends every document.
 END = 1
 #: Words whose ids a worker remembers between texts.
-REMEMBERED = 600_000
+REMEMBERED = 1_500_000
 #: Pieces numbered together when they are ranked by length.
 BUCKET_ROWS = 50_000
 
@@ -40,7 +40,7 @@ PLACES = "length long, first long, after long, many long, sequence long, offset
 
 @cache
 def words_of(path: str) -> Known:
-    """Little-endian ids of each word by a tokenizer that drops white space and case.
+    """Little-endian ids of each word, with small ASCII letters, by a tokenizer that drops white space and case.
 
     The tokenizer never joins a letter or digit to a sign other than an apostrophe, so a word with signs
     behind it takes the ids of both."""
@@ -48,12 +48,9 @@ def words_of(path: str) -> Known:
     tokenizer.encode_special_tokens = True
 
     def ids(word: bytes) -> bytes:
-        small = word.lower()
-        stem = small.rstrip(SIGNS)
-        if 0 < len(stem) < len(small) and stem[-1:].isalnum():
-            return known[stem] + known[small[len(stem) :]]
-        if small != word:
-            return known[small]
+        stem = word.rstrip(SIGNS)
+        if 0 < len(stem) < len(word) and stem[-1:].isalnum():
+            return known[stem] + known[word[len(stem) :]]
         found = tokenizer.encode(word.decode(), add_special_tokens=False).ids
         return b"".join(i.to_bytes(4, "little") for i in found)
 
@@ -66,7 +63,7 @@ def encode(text: str, path: str) -> bytes:
     known = words_of(path)
     if len(known) >= REMEMBERED:
         known.clear()
-    return b"".join(map(known.__getitem__, text.encode().split())) + END.to_bytes(4, "little")
+    return b"".join(map(known.__getitem__, text.encode().lower().split())) + END.to_bytes(4, "little")
 
 
 def pieces(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str = "text", size: int = SEQUENCE) -> DataFrame:
