@@ -15,9 +15,9 @@ import argparse
 import inspect
 import sys
 
-from tickvault.plans import ingest, maintenance, orderbook, profiles, snapshots, tickers
+from tickvault.plans import books, ingest, maintenance, orderbook, profiles, repair, snapshots, tickers
 
-PLAN_MODULES = (orderbook, snapshots, tickers, profiles, ingest, maintenance)
+PLAN_MODULES = (orderbook, books, snapshots, tickers, profiles, ingest, repair, maintenance)
 
 
 def jobs() -> dict[str, object]:
