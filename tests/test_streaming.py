@@ -10,10 +10,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from compare import rows_of_spark
+from compare import assert_same_rows, rows_of_spark
 from tickvault.functions import payloads
 from tickvault.operators import decode, metrics, quality, serving
 from tickvault.operators import ticker as ticker_ops
+from tickvault.plans import orderbook
 from tickvault.sources import schemas, tables
 from tickvault.streaming import jobs, sinks
 from tickvault.streaming.current import CurrentTable, read_current
@@ -191,3 +192,16 @@ def test_live_chain_counts_a_failed_batch_once(spark, sf_dir, work, monkeypatch)
     as_of = "2026-03-04 12:00:00"
     for name in ("vwap_trend", "buy_intent_trend", "notional_trend", "whale_trend", "market_trend"):
         _same(serving.run_dashboard_sql(spark, name, as_of, "current_30s"), getattr(serving, name)(gold, as_of))
+
+
+def test_quality_monitor_counts_each_row_once(spark, sf_dir, duck, tmp_path):
+    book = tables.book_levels(spark, sf_dir)
+    source, table, done = (f"{tmp_path}/{name}" for name in ("landing", "counts", "checkpoint"))
+    for part in book.randomSplit([0.5, 0.5], seed=3):
+        part.coalesce(2).write.mode("append").parquet(source)
+        jobs.quality_monitor(spark, source, table, done, max_files_per_trigger=1)
+    jobs.quality_monitor(spark, source, table, done)
+    counts = jobs.read_quality_monitor(spark, table)
+    assert_same_rows(counts, duck, orderbook.DAILY_RULE_COUNTS_SQL)
+    failed = {r.rule: r.failed for r in counts.groupBy("rule").agg(F.sum("failed").alias("failed")).collect()}
+    assert failed == {r.rule: r.failed for r in quality.expectation_report(book).collect()}

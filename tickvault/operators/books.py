@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickvault.functions import decimals
@@ -26,12 +26,16 @@ def books(polls: DataFrame) -> DataFrame:
     return first.select("symbol", "book_time", "poll_id", "_sides.*")
 
 
+def entries(side: str) -> Column:
+    """The entries of a side (``bids`` or ``asks``) that have a price and a size above 0."""
+    return F.filter(F.coalesce(side, F.array()), lambda e: (e["price"] > 0) & (e["size"] > 0))
+
+
 def levels(found: DataFrame, keep_empty: bool = False) -> DataFrame:
     """The levels of ``books``: ``symbol``, ``book_time``, ``side``, ``price``, ``size`` and ``total_orders``.
 
     Entries need a price and a size above 0, and those of one price form one level.  ``total_orders``
     is null if it is for one of them.  With ``keep_empty`` a side without levels has one row of nulls."""
-    entries = lambda column: F.filter(F.coalesce(column, F.array()), lambda e: (e["price"] > 0) & (e["size"] > 0))
     sides = F.array(*(F.struct(F.lit(side).alias("side"), entries(column).alias("entries")) for side, column in (("buy", "bids"), ("sell", "asks"))))
     rows = found.select("symbol", "book_time", F.inline(sides))
     explode = F.inline_outer if keep_empty else F.inline

@@ -134,6 +134,30 @@ def expectation_report(
     return counts_to_report(counts, rule_catalog(symbols, bands))
 
 
+def daily_rule_counts(
+    book: DataFrame,
+    symbols: Sequence[str] | None = UNIVERSE,
+    bands: Sequence[tuple[str, str, str, str]] = PRICE_BANDS,
+) -> DataFrame:
+    """The rule counts per fetch date and symbol as landed, for batch or streaming input.
+
+    A price band is counted for its own product only, and a rule without rows to count has no row."""
+    day = ["transaction_date", "symbol"]
+    counts = book.groupBy(*day).agg(*rule_count_columns(symbols, bands))
+    own = {name: F.col("symbol").eqNullSafe(F.lit(product)) for name, product, _, _ in bands}
+    entries = [
+        F.when(own.get(r.name, F.lit(True)), F.struct(
+            F.lit(r.name).alias("rule"),
+            F.lit(r.action).alias("action"),
+            F.col(f"{r.name}__passed").alias("passed"),
+            F.col(f"{r.name}__failed").alias("failed"),
+        ))
+        for r in rule_catalog(symbols, bands)
+    ]
+    counted = F.filter(F.array(*entries), lambda e: e["passed"] + e["failed"] > 0)
+    return counts.select(*day, F.inline(counted))
+
+
 def failed_rule_names(rules: Sequence[Rule]) -> Column:
     """Array of the names of the rules a row fails, in rule order."""
     names = F.array(*[F.when(~r.passed(), F.lit(r.name)) for r in rules])

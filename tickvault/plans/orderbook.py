@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickvault.functions.rules import PRICE_BANDS
 from tickvault.operators import metrics, quality, serving
 from tickvault.plans import duckdb_sql as sql
 from tickvault.sources import schemas, tables
@@ -319,6 +320,16 @@ EXPECTATION_REPORT_SQL = " UNION ALL ".join(
     ]
 )
 
+#: The same counts per day and product as landed; a price band is counted for its own product only.
+DAILY_RULE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT transaction_date, symbol, '{name}' AS rule, '{action}' AS action, COUNT(*) FILTER (WHERE COALESCE({test}, FALSE)) AS passed, "
+    f"COUNT(*) FILTER (WHERE NOT COALESCE({test}, FALSE)) AS failed FROM book_levels WHERE {counted} GROUP BY ALL"
+    for name, action, test, counted in [
+        *((name, "drop", test, "TRUE") for name, test in sql.DROP_RULES.items()),
+        *((name, "warn", sql.WARN_RULES[name], f"{sql.SILVER_WHERE} AND symbol = '{product}'") for name, product, _, _ in PRICE_BANDS),
+    ]
+)
+
 SILVER_QUARANTINE_SQL = (
     "SELECT symbol, side, price, size, total_orders, book_time, transaction_date, "
     "list_filter(["

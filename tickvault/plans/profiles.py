@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickvault.operators import distributions, quality, replays
+from tickvault.operators import distributions, quality, replays, summaries
 from tickvault.plans import duckdb_sql as sql
 from tickvault.sources import tables
 
@@ -38,6 +38,21 @@ def suggested_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.price_bands(_silver(spark, data_dir))
 
 
+def store_price_summaries(silver: DataFrame, path: str) -> None:
+    """Store the price summaries of the days in ``silver``; those of other days stay as they are."""
+    tables.write_table(summaries.price_summaries(silver), path, ["transaction_date"], dynamic_overwrite=True)
+
+
+def price_bands_any_period(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Price bands per product for every period between two of its days, from stored daily summaries.
+
+    ``path`` holds the summaries; without it they are stored first."""
+    stored = path or f"{tables.new_workspace(spark, 'summaries')}/daily_prices"
+    if path is None:
+        store_price_summaries(_silver(spark, data_dir), stored)
+    return summaries.period_bands(spark.read.schema(summaries.SUMMARIES).parquet(stored))
+
+
 def snapshot_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed order book with exact replays removed."""
     return replays.snapshot_dedup(tables.book_levels(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickvault.operators import metrics, signals, snapshots, ticker
+from tickvault.operators import metrics, shifts, signals, snapshots, ticker
 from tickvault.plans import duckdb_sql as sql
 from tickvault.plans import orderbook, tickers
 from tickvault.sources import tables
@@ -23,6 +23,11 @@ def intent_signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.intent_backtest(metrics.window_metrics(orderbook.silver_frame(spark, data_dir)), books)
 
 
+def intent_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each product's buy intent shifted lastingly, as opposed to single spikes."""
+    return shifts.lasting_shifts(metrics.window_metrics(orderbook.silver_frame(spark, data_dir)), "buy_intent_percent")
+
+
 def whale_wall_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each whale wall: broken, pulled, shrunk, out of view or still open."""
     return signals.wall_outcomes(snapshots.snapshot_rows(tables.book_levels(spark, data_dir)))

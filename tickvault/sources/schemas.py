@@ -114,6 +114,8 @@ EXPECTATIONS = _schema(
     ("failed", LongType()),
 )
 
+DAILY_EXPECTATIONS = StructType([*GOLD_DAILY.fields[:2], *EXPECTATIONS.fields])
+
 TRADE_TAPE = _schema(
     ("symbol", StringType()),
     ("trade_id", StringType()),

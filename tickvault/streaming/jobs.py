@@ -96,6 +96,20 @@ def read_rule_counts(spark: SparkSession, rules: str) -> DataFrame:
     return read_current(spark, rules, schemas.EXPECTATIONS)
 
 
+def quality_monitor(spark: SparkSession, source: str, table: str, checkpoint: str,
+                    max_files_per_trigger: int | None = None) -> None:
+    """Keep the counts of all quality rules per day and product current as book levels land."""
+    sinks.prefer_rocksdb_state(spark)
+    counts = quality.daily_rule_counts(stream_book(spark, source, max_files_per_trigger))
+    current = CurrentTable(table, schemas.DAILY_EXPECTATIONS, ["transaction_date", "symbol", "rule"], day="transaction_date")
+    sinks.run_until_caught_up(sinks.foreach_batch(counts, current, checkpoint))
+
+
+def read_quality_monitor(spark: SparkSession, table: str) -> DataFrame:
+    """The current counts written by ``quality_monitor``."""
+    return read_current(spark, table, schemas.DAILY_EXPECTATIONS)
+
+
 def silver_ticker(spark: SparkSession, source: str, table: str, checkpoint: str,
                   max_files_per_trigger: int | None = None) -> None:
     """Type and enrich landed ticker rows as they arrive (stateless, exactly-once)."""
