@@ -50,6 +50,18 @@ def test_stored_table_reads_prune_and_push(spark, sf_dir):
     assert re.search(r"PartitionFilters: \[isnotnull\(symbol#\d+\), \(symbol#\d+ = BTC-USD\)\]", one)
 
 
+def test_dashboards_are_served_from_the_stored_table(spark, sf_dir, tmp_path):
+    stored = f"{tmp_path}/gold_30s"
+    orderbook.gold_30s_metrics(spark, sf_dir, stored)
+    for job in (orderbook.recent_windows, orderbook.vwap_trend, orderbook.buy_intent_trend, orderbook.notional_trend,
+                orderbook.whale_trend, orderbook.market_trend):
+        served = job(spark, sf_dir, gold_path=stored)
+        plan = _plan(served)
+        assert "book_levels" not in plan and "HashAggregate" not in plan
+        assert "GreaterThanOrEqual(window_start,2026-03-03 12:00:00" in plan
+        assert served.count() > 0 and served.exceptAll(job(spark, sf_dir)).count() == 0
+
+
 def test_snapshot_analytics_shuffle_once(spark, sf_dir):
     snaps = snapshots.snapshot_rows(tables.book_levels(spark, sf_dir))
     for df in (snapshots.book_depth(snaps), snapshots.top_of_book(snaps), snapshots.top_n_imbalance(snaps),

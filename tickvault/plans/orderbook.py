@@ -165,42 +165,46 @@ def _aligned_cutoff(as_of, lookback: dt.timedelta) -> Column:
     return F.timestamp_micros((F.ceil(F.unix_micros(serving.cutoff(as_of, lookback)) / step) * step).cast("bigint"))
 
 
-def recent_gold_30s(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF,
+def recent_gold_30s(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, gold_path: str | None = None,
                     lookback: dt.timedelta = serving.LOOKBACK) -> DataFrame:
-    """30-second metrics restricted to the look-back, computed from only the rows
-    whose exchange time can fall in it (the bound reaches the Parquet scan)."""
+    """The 30-second metrics of the look-back, from the stored table at ``gold_path``.
+
+    Without one they are computed from only the landed rows whose exchange time can
+    fall in it.  Either way the bound reaches the Parquet scan."""
+    if gold_path is not None:
+        return read_gold_30s(spark, gold_path).where(F.col("window_start") >= serving.cutoff(as_of, lookback))
     silver = silver_frame(spark, data_dir).where(F.col("book_time") >= _aligned_cutoff(as_of, lookback))
     return metrics.window_metrics(silver)
 
 
-def recent_windows(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+def recent_windows(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, gold_path: str | None = None) -> DataFrame:
     """All 30-second metric rows of the last day before ``as_of`` (and later)."""
-    return serving.recent_windows(recent_gold_30s(spark, data_dir, as_of), as_of)
+    return serving.recent_windows(recent_gold_30s(spark, data_dir, as_of, gold_path), as_of)
 
 
-def vwap_trend(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+def vwap_trend(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, gold_path: str | None = None) -> DataFrame:
     """Buy and sell VWAP per product and 30-second window over the last day before ``as_of``."""
-    return serving.vwap_trend(recent_gold_30s(spark, data_dir, as_of), as_of)
+    return serving.vwap_trend(recent_gold_30s(spark, data_dir, as_of, gold_path), as_of)
 
 
-def buy_intent_trend(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+def buy_intent_trend(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, gold_path: str | None = None) -> DataFrame:
     """Buy intent per product and 30-second window over the last day before ``as_of``."""
-    return serving.buy_intent_trend(recent_gold_30s(spark, data_dir, as_of), as_of)
+    return serving.buy_intent_trend(recent_gold_30s(spark, data_dir, as_of, gold_path), as_of)
 
 
-def notional_trend(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+def notional_trend(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, gold_path: str | None = None) -> DataFrame:
     """Buy and sell notional totals per product and window over the last day before ``as_of``."""
-    return serving.notional_trend(recent_gold_30s(spark, data_dir, as_of), as_of)
+    return serving.notional_trend(recent_gold_30s(spark, data_dir, as_of, gold_path), as_of)
 
 
-def whale_trend(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+def whale_trend(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, gold_path: str | None = None) -> DataFrame:
     """Whale level counts per side, product and window over the last day before ``as_of``."""
-    return serving.whale_trend(recent_gold_30s(spark, data_dir, as_of), as_of)
+    return serving.whale_trend(recent_gold_30s(spark, data_dir, as_of, gold_path), as_of)
 
 
-def market_trend(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+def market_trend(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, gold_path: str | None = None) -> DataFrame:
     """Buy minus sell notional per product and window over the last day before ``as_of``."""
-    return serving.market_trend(recent_gold_30s(spark, data_dir, as_of), as_of)
+    return serving.market_trend(recent_gold_30s(spark, data_dir, as_of, gold_path), as_of)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF,
