@@ -15,9 +15,9 @@ import argparse
 import inspect
 import sys
 
-from tickvault.plans import books, ingest, maintenance, orderbook, profiles, repair, snapshots, tickers
+from tickvault.plans import books, ingest, maintenance, orderbook, profiles, repair, retraction, signals, snapshots, tickers
 
-PLAN_MODULES = (orderbook, books, snapshots, tickers, profiles, ingest, repair, maintenance)
+PLAN_MODULES = (orderbook, books, snapshots, tickers, profiles, ingest, repair, retraction, signals, maintenance)
 
 
 def jobs() -> dict[str, object]:
@@ -43,6 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     run.add_argument("--as-of", help="reporting instant (UTC) for jobs that take one; 'now' for the current time")
+    run.add_argument("--gold", help="stored 30-second table, for dashboards to read instead of the landed book")
     args = parser.parse_args(argv)
 
     catalog = jobs()
@@ -66,6 +67,11 @@ def main(argv: list[str] | None = None) -> int:
             print(f"job {args.job!r} takes no reporting instant", file=sys.stderr)
             return 2
         kwargs["as_of"] = None if args.as_of == "now" else args.as_of
+    if args.gold is not None:
+        if "gold_path" not in inspect.signature(job).parameters:
+            print(f"job {args.job!r} reads no stored 30-second table", file=sys.stderr)
+            return 2
+        kwargs["gold_path"] = args.gold
     result = job(spark, args.data, **kwargs)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
