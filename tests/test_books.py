@@ -166,6 +166,14 @@ def test_order_cost_matches_a_walk_through_the_book(spark):
     assert seen == len(got)
 
 
+def test_order_cost_sorts_no_levels_and_no_unshuffled_polls(spark, sf_dir):
+    costs = books.market_order_cost(books.books(tables.book_polls(spark, sf_dir)))
+    plan = costs._jdf.queryExecution().executedPlan().toString()
+    after, exchange, before = plan.partition("Exchange ")
+    assert exchange and "Exchange " not in before and "Sort" not in before and "Aggregate" not in before
+    assert "Window" not in after and after.count("Sort [") == 1
+
+
 def test_empty_table(spark, tmp_path):
     none = spark.createDataFrame([], schemas.BOOK_POLLS)
     history.add_polls(none, f"{tmp_path}/history", 0)

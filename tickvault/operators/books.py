@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tickvault.functions import decimals
 from tickvault.functions.rules import WHALE_THRESHOLD
@@ -20,8 +21,11 @@ LEVEL = ["symbol", "side", "price"]
 
 def books(polls: DataFrame) -> DataFrame:
     """``symbol``, ``book_time``, ``poll_id``, ``bids`` and ``asks``: one row per product and
-    exchange time, from the poll with the smallest id.  Polls without a time are left out."""
-    rows = polls.where(F.col("book_time").isNotNull()).groupBy("symbol", "book_time")
+    exchange time, from the poll with the smallest id.  Polls without a time are left out.
+
+    Polls of one book are brought together before they are aggregated: few repeat one, so that
+    aggregating what a task reads would only sort it all in memory."""
+    rows = polls.where(F.col("book_time").isNotNull()).repartition("symbol", "book_time").groupBy("symbol", "book_time")
     first = rows.agg(F.min("poll_id").alias("poll_id"), F.min_by(F.struct("bids", "asks"), "poll_id").alias("_sides"))
     return first.select("symbol", "book_time", "poll_id", "_sides.*")
 
@@ -102,38 +106,63 @@ def wall_events(runs: DataFrame, threshold: int = WHALE_THRESHOLD) -> DataFrame:
 AMOUNTS = (10_000, 100_000, 1_000_000)
 
 
-def market_order_cost(found: DataFrame, amounts: Sequence[int] = AMOUNTS) -> DataFrame:
-    """What a market order of each amount would pay in each book.
+def _orders(side: str, highest_first: bool, amounts: Sequence[int]) -> Column:
+    """Walk through one side (``bids`` or ``asks``) from its best price on, for an order of each amount.
 
-    It takes levels of the other side from the best price on, the last one in part.  Each book gives a
-    row for both order sides and every amount; an order that finds nothing has no price."""
-    side = ["symbol", "book_time", "side"]
-    rows = levels(found, keep_empty=True).withColumn("notional", decimals.notional())
-    best_first = F.when(F.col("side") == "buy", -F.col("price")).otherwise(F.col("price"))
-    outward = Window.partitionBy(*side).orderBy(best_first).rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("_reached", F.sum("notional").over(outward)).withColumn("_best", F.first("price").over(outward))
-
-    def order(amount: int):
-        value = decimals.dec(amount)
-        taken = F.col("_reached") - F.col("notional") < value  # levels from which something is taken
-        part = F.col("_reached") > value
-        left = (value - (F.col("_reached") - F.col("notional"))).cast("double")
-        quantity = F.when(part, left / F.col("price").cast("double")).otherwise(F.col("size").cast("double"))
-        total = F.coalesce(F.sum("notional"), F.lit(0))
+    ``best`` is the best price and ``reached`` the notional of all levels.  ``orders`` has, per ``amount``, the
+    ``quantity`` that the order takes and the ``worst_price`` that it takes from."""
+    exact, value = DecimalType(37, 13), lambda amount: decimals.dec(amount).cast("decimal(20,0)")
+    # No order needs more than this, so a total can't outgrow its type.
+    enough = value(max(amounts) + 1)
+
+    def notional(level: Column) -> Column:
+        return F.when(level["price"].isNotNull(), F.least(decimals.notional(level["price"], level["size"]), enough)).otherwise(0).cast(exact)
+
+    def take(walk: Column, amount: int, order: Column) -> Column:
+        taken = walk["price"].isNotNull() & (walk["reached"] < value(amount))
+        left = (value(amount) - walk["reached"]).cast("double")
+        part = walk["reached"] + notional(walk) > value(amount)
+        quantity = F.when(part, left / walk["price"].cast("double")).otherwise(walk["size"].cast("double"))
         return F.struct(
             F.lit(amount).cast("long").alias("amount"),
-            (total >= value).alias("complete"),
-            F.least(total, value).cast("double").alias("filled_notional"),
-            F.sum(F.when(taken, quantity)).alias("_quantity"),
-            F.max_by(F.when(taken, F.col("price")), F.when(taken, F.col("_reached"))).alias("worst_price"),
+            F.when(taken, order["quantity"] + quantity).otherwise(order["quantity"]).alias("quantity"),
+            F.when(taken, walk["price"]).otherwise(order["worst_price"]).alias("worst_price"),
         )
 
-    orders = rows.groupBy(*side).agg(F.max("_best").alias("_best"), F.array(*map(order, amounts)).alias("orders"))
-    orders = orders.select(*side, "_best", F.inline("orders"))
-    one_price = F.col("worst_price") == F.col("_best")
-    best = F.col("_best").cast("double")
-    average = F.when(one_price, best).otherwise(F.col("filled_notional") / F.col("_quantity"))
-    return orders.withColumn("average_price", average).select(
-        "symbol", "book_time", F.when(F.col("side") == "buy", "sell").otherwise("buy").alias("order_side"), "amount", "complete",
+    def passed(walk: Column) -> list[Column]:
+        """The walk so far after its present level, which is complete."""
+        orders = F.array(*(take(walk, amount, walk["orders"][i]) for i, amount in enumerate(amounts)))
+        return [F.coalesce(walk["best"], walk["price"]).alias("best"), (walk["reached"] + notional(walk)).cast(exact).alias("reached"), orders.alias("orders")]
+
+    def step(walk: Column, entry: Column) -> Column:
+        size = (walk["size"] + entry["size"]).cast(decimals.SIZE_SUM).alias("size")
+        same = F.struct(walk["price"].alias("price"), size, *(walk[c].alias(c) for c in ("best", "reached", "orders")))
+        following = F.struct(entry["price"].alias("price"), entry["size"].cast(decimals.SIZE_SUM).alias("size"), *passed(walk))
+        return F.when(walk["price"] == entry["price"], same).otherwise(following)
+
+    nothing = F.lit(None).cast(decimals.AMOUNT)
+    orders = [F.struct(F.lit(a).cast("long").alias("amount"), F.lit(0.0).alias("quantity"), nothing.alias("worst_price")) for a in amounts]
+    start = F.struct(
+        nothing.alias("price"), F.lit(None).cast(decimals.SIZE_SUM).alias("size"), nothing.alias("best"),
+        F.lit(0).cast(exact).alias("reached"), F.array(*orders).alias("orders"))
+    ordered = F.array_sort(F.transform(entries(side), lambda e: F.struct(e["price"].alias("price"), e["size"].alias("size"))))
+    return F.aggregate(F.reverse(ordered) if highest_first else ordered, start, step, lambda walk: F.struct(*passed(walk)))
+
+
+def market_order_cost(found: DataFrame, amounts: Sequence[int] = AMOUNTS) -> DataFrame:
+    """What a market order of each amount would pay in each book.
+
+    It takes levels of the other side from the best price on, the last one in part.  Each book gives a
+    row for both order sides and every amount; an order that finds nothing has no price.  A book is
+    walked through within its row, so that its levels are never sorted or held together with those of others."""
+    walks = (("sell", _orders("bids", True, amounts)), ("buy", _orders("asks", False, amounts)))
+    sides = F.array(*(F.struct(F.lit(side).alias("order_side"), walk.alias("walk")) for side, walk in walks))
+    rows = found.select("symbol", "book_time", F.inline(sides))
+    rows = rows.select("symbol", "book_time", "order_side", "walk.best", "walk.reached", F.inline("walk.orders"))
+    best, filled = F.col("best").cast("double"), F.least("reached", F.col("amount").cast("decimal(20,0)")).cast("double")
+    average = F.when(F.col("worst_price") == F.col("best"), best).otherwise(F.try_divide(filled, F.col("quantity")))
+    rows = rows.withColumns({"filled_notional": filled, "average_price": average})
+    return rows.select(
+        "symbol", "book_time", "order_side", "amount", (F.col("reached") >= F.col("amount")).alias("complete"),
         "filled_notional", "average_price", "worst_price", (F.abs(F.col("average_price") - best) / best * 10_000).alias("slippage_bps"),
     )
